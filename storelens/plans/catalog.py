@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from storelens.plans import channels, experiments, funnels, kpis, navigation, retention, sessions
+from storelens.plans import (
+    audits,
+    channels,
+    commerce,
+    experiments,
+    funnels,
+    kpis,
+    navigation,
+    retention,
+    sessions,
+    traffic,
+)
 
 JOBS = {
     "channel_conversion_report": channels.channel_conversion_report,
@@ -45,4 +56,20 @@ JOBS = {
     "sort_order_ab_test": experiments.sort_order_ab_test,
     "ab_test_by_device": experiments.ab_test_by_device,
     "exposure_quality_audit": experiments.exposure_quality_audit,
+    "purchase_transactions": commerce.purchase_transactions,
+    "revenue_by_channel": commerce.revenue_by_channel,
+    "item_funnel": commerce.item_funnel,
+    "category_performance": commerce.category_performance,
+    "daily_traffic_kpis": commerce.daily_traffic_kpis,
+    "weekly_cohort_revenue": commerce.weekly_cohort_revenue,
+    "event_quality_audit": audits.event_quality_audit,
+    "late_arrival_audit": audits.late_arrival_audit,
+    "event_param_profile": audits.event_param_profile,
+    "data_window_reconciliation": audits.data_window_reconciliation,
+    "hourly_weekday_heatmap": traffic.hourly_weekday_heatmap,
+    "approx_daily_unique_users": traffic.approx_daily_unique_users,
+    "approx_session_duration_quantiles": traffic.approx_session_duration_quantiles,
+    "approx_top_landing_paths": traffic.approx_top_landing_paths,
+    "search_term_conversion": traffic.search_term_conversion,
+    "session_keys_from_markers": traffic.session_keys_from_markers,
 }

@@ -42,8 +42,14 @@ def sessions(
     extra=None,
     tz: str = STORE_TZ,
 ) -> DataFrame:
-    """Per-session progress; exact copies do not change any of its aggregates, so no distinct."""
-    ev = events(spark, data_dir, distinct=False, window=window, tz=tz)
+    """Per-session progress; exact copies do not change any of its aggregates, so no distinct.
+
+    When nothing but step progress is asked for, only events named as steps can matter,
+    so that name filter goes into the Parquet scan and the rest never reaches the shuffle.
+    """
+    only_steps = bool(steps) and not first_attrs and not (landing or typed_landing) and not extra
+    names = list(dict.fromkeys(steps)) if only_steps else None
+    ev = events(spark, data_dir, distinct=False, window=window, tz=tz, names=names)
     out = summarize_sessions(
         ev, steps=steps, first_attrs=first_attrs, tz=tz, landing=landing or typed_landing, extra=extra
     )
