@@ -23,7 +23,7 @@ PATH_SEPARATOR = " > "
 
 
 def page_sequence(events: DataFrame, keys=SESSION_KEYS, opening_length: int = OPENING_LENGTH) -> DataFrame:
-    """One row per page: keys, position, page_path, page_type, next_type, landing_type, depth, opening_path.
+    """One row per page: keys, position, page_path, page_type, next_type, next_path, landing_type, depth, opening_path.
 
     ``opening_path`` (types of the first ``opening_length`` pages joined with ' > ') is
     filled on position 1 only; it is a bounded frame of the same window, not a collected
@@ -42,6 +42,7 @@ def page_sequence(events: DataFrame, keys=SESSION_KEYS, opening_length: int = OP
         F.col("page_path"),
         F.col("page_type"),
         F.coalesce(F.lead("page_type").over(w), F.lit(EXIT)).alias("next_type"),
+        F.lead("page_path").over(w).alias("next_path"),
         F.first("page_type").over(whole).alias("landing_type"),
         F.count(F.lit(1)).over(whole).alias("depth"),
         F.array_join(F.collect_list("page_type").over(opening), PATH_SEPARATOR).alias("_opening"),

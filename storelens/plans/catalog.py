@@ -8,8 +8,12 @@ from storelens.plans import (
     commerce,
     experiments,
     funnels,
+    graphs,
+    ingest,
     kpis,
+    models,
     navigation,
+    profiles,
     retention,
     sessions,
     traffic,
@@ -72,4 +76,14 @@ JOBS = {
     "approx_top_landing_paths": traffic.approx_top_landing_paths,
     "search_term_conversion": traffic.search_term_conversion,
     "session_keys_from_markers": traffic.session_keys_from_markers,
+    "user_profile_latest": profiles.user_profile_latest,
+    "user_profile_history": profiles.user_profile_history,
+    "audience_membership_daily": profiles.audience_membership_daily,
+    "cross_device_identity_stitching": graphs.cross_device_identity_stitching,
+    "path_page_rank": graphs.path_page_rank,
+    "page_type_absorption": graphs.page_type_absorption,
+    "ingest_daily_export": ingest.ingest_daily_export,
+    "purchase_propensity_model": models.purchase_propensity_model,
+    "return_visit_model": models.return_visit_model,
+    "session_path_clusters": models.session_path_clusters,
 }

@@ -1,0 +1,82 @@
+"""Idempotent merges into partitioned Parquet tables.
+
+``merge_into_partitions`` unions a batch with the existing rows of the partitions the batch
+touches, keeps one row per key, and overwrites exactly those partitions (dynamic partition
+overwrite). Replaying a batch, or applying batches in another order, leaves the same
+table, which is what makes the streaming jobs' foreachBatch sinks and the incremental
+refresh safe to restart after a stop at any point.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storelens import fs
+from storelens.functions.localtime import export_date
+from storelens.functions.params import int_param
+from storelens.operators.events import flat_columns
+
+FLAT_COLUMNS = (
+    "user_pseudo_id", "ga_session_id", "ga_session_number", "event_timestamp", "local_date", "event_name",
+    "page_location", "source", "medium", "device_category", "operating_system", "batch_event_index",
+    "transaction_id", "revenue_usd",
+)
+ROW_ID = "_row_id"
+
+
+def row_fingerprint(df: DataFrame) -> DataFrame:
+    """Add ``_row_id``: SHA-256 of the whole raw row, so copies delivered far apart are recognised.
+
+    Timestamps are encoded as epoch microseconds so that sub-millisecond differences count.
+    """
+    cols = [
+        F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "timestamp" else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.withColumn(ROW_ID, F.sha2(F.to_json(F.struct(*cols)), 256))
+
+
+def split_export(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flat event rows (with ``_row_id``) and quarantined raw rows (with ``reason``)."""
+    r = row_fingerprint(raw)
+    sid = int_param("ga_session_id")
+    reason = (
+        F.when(F.col("user_pseudo_id").isNull() & sid.isNull(), F.lit("missing user_pseudo_id and ga_session_id"))
+        .when(F.col("user_pseudo_id").isNull(), F.lit("missing user_pseudo_id"))
+        .when(sid.isNull(), F.lit("missing ga_session_id"))
+    )
+    tagged = r.withColumn("_reason", reason)
+    cols = flat_columns()
+    good = tagged.where(F.col("_reason").isNull()).select(*[cols[c].alias(c) for c in FLAT_COLUMNS], ROW_ID)
+    bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").withColumn(
+        "shard_date", export_date("event_date")
+    )
+    return good, bad
+
+
+def merge_into_partitions(
+    spark: SparkSession, table: str, batch: DataFrame, partition_col: str, keys: Sequence[str]
+) -> list:
+    """Merge ``batch`` into the table at ``table``, partitioned by ``partition_col``, one row per ``keys``.
+
+    Returns the partition values that were rewritten.
+    """
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not values:
+        return []
+    merged = batch
+    if fs.exists(spark, table):
+        old = spark.read.schema(batch.schema).parquet(table).where(F.col(partition_col).isin(values))
+        merged = old.unionByName(batch)
+    merged = merged.dropDuplicates(list(keys)).checkpoint()
+    (
+        merged.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table)
+    )
+    return values
