@@ -30,6 +30,7 @@ JOBS = {
     "funnel_by_segment": funnels.funnel_by_segment,
     "post_product_funnel": funnels.post_product_funnel,
     "funnel_bottleneck": funnels.funnel_bottleneck,
+    "funnel_bottleneck_by_count": funnels.funnel_bottleneck_by_count,
     "funnel_by_landing_type": funnels.funnel_by_landing_type,
     "new_vs_returning_funnel": funnels.new_vs_returning_funnel,
     "geo_conversion": funnels.geo_conversion,

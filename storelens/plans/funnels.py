@@ -95,3 +95,14 @@ def checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = out.withColumn("abandoned", F.col("checkout_sessions") - F.col("completed"))
     return out.withColumn("abandonment_rate", ratio("abandoned", "checkout_sessions"))
+
+
+def funnel_bottleneck_by_count(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:
+    """Like funnel_bottleneck, but the worst step is the one losing the most sessions."""
+    s = common.sessions(spark, data_dir, steps=steps, first_attrs=("device_category",))
+    seg = F.explode(F.array(F.col("device_category"), F.lit("(all)"))).alias("segment")
+    both = s.select(seg, *[F.col(f"reached_{i}") for i in range(1, len(steps) + 1)])
+    out = bottleneck(funnel_table(both, steps, by=["segment"]), by=["segment"], measure="count")
+    return out.select(
+        F.col("segment").alias("device_category"), "step_index", "step", "sessions", "lost", "step_rate", "is_bottleneck"
+    )
