@@ -53,6 +53,7 @@ JOBS = {
     "page_transitions": navigation.page_transitions,
     "top_opening_paths": navigation.top_opening_paths,
     "kpi_category_to_product": navigation.kpi_category_to_product,
+    "landing_url_bounce_report": navigation.landing_url_bounce_report,
     "weekly_range_retention": retention.weekly_range_retention,
     "retention_curve": retention.retention_curve,
     "first_visit_anchored_retention": retention.first_visit_anchored_retention,

@@ -4,7 +4,9 @@ repeat browsing, product reach, what follows CATEGORY, transitions and opening p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storelens.functions.rates import ratio
 from storelens.operators import paths as P
 from storelens.operators.landing import landing_distribution as _landing_distribution
 from storelens.plans import common
@@ -54,3 +56,29 @@ def top_opening_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def kpi_category_to_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI: CATEGORY -> PRODUCT move rate, per CATEGORY page and per session that saw CATEGORY."""
     return P.category_to_product_kpi(common.pages(spark, data_dir))
+
+
+def landing_url_bounce_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized landing path: sessions, bounces (at most one page), bounce rate and
+    sessions with any view_item.
+
+    Landing sessions and page depths are both keyed by session; they are joined on that
+    key and then grouped by path. Paths compare byte for byte.
+    """
+    s = common.sessions(
+        spark, data_dir, steps=None, first_attrs=(), typed_landing=True,
+        extra={"_viewed": F.max(F.col("event_name") == F.lit("view_item"))},
+    ).where(F.col("landing_page").isNotNull())
+    depth = common.pages(spark, data_dir).where(F.col("position") == 1).select(
+        "user_pseudo_id", "ga_session_id", "depth"
+    )
+    joined = s.join(depth, ["user_pseudo_id", "ga_session_id"], "left")
+    out = joined.groupBy("normalized_landing_page", "landing_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.coalesce(F.col("depth"), F.lit(0)) <= 1).alias("bounces"),
+        F.count_if(F.col("_viewed")).alias("view_sessions"),
+    )
+    return out.select(
+        "normalized_landing_page", "landing_type", "sessions", "bounces",
+        ratio("bounces", "sessions").alias("bounce_rate"), "view_sessions",
+    )
