@@ -62,7 +62,7 @@ def param_profile(raw: DataFrame) -> DataFrame:
     counted = F.transform(
         F.array_distinct("_pairs"),
         lambda q: F.struct(q["key"].alias("key"), q["value_type"].alias("value_type"),
-                           F.size(F.filter("_pairs", lambda x: x == q)).alias("n")),
+                           F.size(F.filter("_pairs", lambda x: x.eqNullSafe(q))).alias("n")),
     )
     ex = df.select("event_name", F.inline(counted))
     return ex.groupBy("event_name", "key", "value_type").agg(

@@ -43,7 +43,9 @@ PROFILE_FIELDS = {
     "country": lambda: F.col("geo.country"),
     "region": lambda: F.col("geo.region"),
     "city": lambda: F.col("geo.city"),
-    "audience_count": lambda: F.size(F.array_distinct(F.col("audiences.id"))).cast("long"),
+    "audience_count": lambda: F.size(
+        F.array_distinct(F.filter(F.col("audiences.id"), lambda x: x.isNotNull()))
+    ).cast("long"),
 }
 
 
