@@ -50,3 +50,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and everything under it; callers pass only folders they created in the same run."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

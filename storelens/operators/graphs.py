@@ -1,9 +1,9 @@
 """Graph analyses: identity components, PageRank over page paths, absorption in the page-type chain.
 
 Iterative algorithms run as repeated joins and aggregations over DataFrames. Each round's
-result is cut from its lineage with a reliable ``checkpoint()`` (written to the session's
-shared checkpoint folder), so plans stay small and a lost executor recomputes one round,
-not the whole history.
+result is cut from its lineage in the session's shared checkpoint folder (a reliable
+``checkpoint()``, or a written Parquet table where a round joins its input with itself), so
+plans stay one round long and a lost executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -14,33 +14,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.storage import checkpoint_root
+from storelens.storage import RoundTables, checkpoint_root
 
 
-def connected_identities(edges: DataFrame, browsers: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of the browser/customer graph by minimum-label propagation.
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of that node's neighbourhood."""
+    both = _both_ways(e)
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = e.join(low, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(low.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def connected_identities(edges: DataFrame, browsers: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Components of the browser/customer graph, labelled by their smallest browser id.
 
     ``edges`` has (``b`` browser, ``c`` customer); ``browsers`` lists every browser ``b``.
-    Each round gives every customer the smallest label of its browsers and every browser
-    the smallest label of its customers (or its own). Labels only fall, and a round with
-    no change ends the loop. The partial ``min`` aggregations keep a customer with very
-    many browsers from becoming one hot task.
+    Every browser of a customer is first linked to that customer's smallest browser, which
+    gives a browser graph with the same components and no more edges than links (no pairs
+    within a customer are formed). The components then come from alternating large-star and
+    small-star rounds over the edge list (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014), which settle in O(log^2 n) rounds even on long chains in any id
+    order. The graph has settled when it is a set of stars: every leaf has one centre and no
+    centre is a leaf, and each centre is then the smallest browser of its component. The
+    per-node ``min`` aggregations combine map-side, and joins keyed by a centre that holds a
+    large share of all browsers are split by adaptive skew handling. A graph that has not
+    settled after ``max_rounds`` rounds raises instead of returning unfinished components.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.distinct().checkpoint()
-    labels = browsers.distinct().select(F.col("b"), F.col("b").alias("label")).checkpoint()
+    rounds = RoundTables(spark, "identity-components")
+    links = rounds.keep_fixed(edges.distinct(), "links")
+    first = links.groupBy("c").agg(F.min("b").alias("m"))
+    g = rounds.keep(
+        links.join(first, "c").where(F.col("b") != F.col("m")).select(F.col("b").alias("hi"), F.col("m").alias("lo")).distinct()
+    )
     for _ in range(max_rounds):
-        cust = e.join(labels, "b").groupBy("c").agg(F.min("label").alias("cl"))
-        via = e.join(cust, "c").groupBy("b").agg(F.min("cl").alias("bl"))
-        nxt = labels.join(via, "b", "left").select("b", F.least("label", F.coalesce("bl", "label")).alias("label"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "b").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        g = rounds.keep(_large_star(g))
+        g = rounds.keep(_small_star(g))
+        leaves = g.groupBy("hi").agg(F.count(F.lit(1)).alias("centres"))
+        unsettled = leaves.where(F.col("centres") > 1).limit(1).count()
+        if unsettled == 0:
+            unsettled = g.select(F.col("lo").alias("hi")).join(leaves, "hi", "left_semi").limit(1).count()
+        if unsettled == 0:
             break
+    else:
+        raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
+    labels = (
+        browsers.distinct()
+        .join(g.select(F.col("hi").alias("b"), F.col("lo").alias("centre")), "b", "left")
+        .select("b", F.coalesce("centre", "b").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("browsers"))
-    customers = e.join(labels, "b").groupBy("label").agg(F.count_distinct("c").alias("customer_ids"))
+    customers = links.join(labels, "b").groupBy("label").agg(F.count_distinct("c").alias("customer_ids"))
     out = labels.join(sizes, "label").join(customers, "label", "left")
     return out.select(
         F.col("b").alias("user_pseudo_id"),
@@ -50,11 +86,17 @@ def connected_identities(edges: DataFrame, browsers: DataFrame, max_rounds: int
     )
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 400) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges`` (``src``, ``dst``, ``w``).
 
     A node without out-edges spreads its rank evenly over all nodes. Rounds stop when the
-    largest change of any rank, relative to that rank, is below ``tol``.
+    largest change of any rank, relative to that rank, is below ``tol``; since each round
+    shrinks the error by ``damping``, what remains is about ``tol * damping / (1 -
+    damping)``. A round is one join of the transition table with the ranks, one sum per
+    target and one join back onto the ranks, checkpointed to the shared folder so the plan
+    stays one round long (the ranks never meet themselves in a join, so the size estimate a
+    checkpoint keeps grows by a fixed factor per round, not by squaring). The row keeps its previous rank, so the change and the rank held
+    by dangling nodes come from one aggregation without a shuffle, collected as two numbers.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -65,31 +107,34 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_wsum"))
     p = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    ranks = (
+        nodes.join(has_out, "node", "left")
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
+        .checkpoint()
+    )
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
-        contrib = p.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
+        contrib = p.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("p") * F.col("rank")).alias("s")
         )
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("D"))
-        dangling = dangling.withColumn("_one", F.lit(1))
         nxt = (
-            nodes.withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling), "_one")
-            .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+            ranks.join(contrib, "node", "left")
             .select(
                 "node",
                 "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + F.col("D") / F.lit(float(n)))).alias("rank"),
+                (F.lit(base) + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+                F.col("rank").alias("_prev"),
             )
             .checkpoint()
         )
-        delta = nxt.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
-        ).collect()[0]["d"]
-        ranks = nxt
-        if delta is not None and delta < tol:
+        stats = nxt.agg(
+            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("d"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).collect()[0]
+        ranks = nxt.drop("_prev")
+        dangling = stats["dangling"]
+        if stats["d"] is not None and stats["d"] < tol:
             break
     return ranks.select("node", "rank")
 

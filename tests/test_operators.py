@@ -110,6 +110,23 @@ def test_identities_match_union_find(spark):
         assert r["browsers"] == len(comp[find(r["user_pseudo_id"])])
 
 
+def test_identities_follow_a_long_chain(spark):
+    # One component shaped as a single path of 400 browsers joined through shared customer
+    # ids, in shuffled name order: one hop per round would need hundreds of rounds.
+    rng = random.Random(4)
+    browsers = [f"b{i:03d}" for i in range(400)]
+    order = browsers[:]
+    rng.shuffle(order)
+    edges = []
+    for i in range(len(order) - 1):
+        edges += [(order[i], f"c{i}"), (order[i + 1], f"c{i}")]
+    e = spark.createDataFrame(edges, "b string, c string")
+    bs = spark.createDataFrame([(b,) for b in browsers] + [("solo",)], "b string")
+    got = {r["user_pseudo_id"]: (r["identity_id"], r["browsers"], r["customer_ids"]) for r in connected_identities(e, bs, max_rounds=30).collect()}
+    assert got.pop("solo") == ("solo", 1, 0)
+    assert set(got.values()) == {("b000", 400, 399)}
+
+
 def test_absorption_matches_manual_solution(spark):
     moves = [("HOME", "HOME", 2), ("HOME", "CATEGORY", 1), ("HOME", "(exit)", 1), ("CATEGORY", "PRODUCT", 1),
              ("CATEGORY", "(exit)", 1), ("PRODUCT", "(exit)", 3)]
