@@ -32,6 +32,8 @@ JOBS = {
     "funnel_bottleneck": funnels.funnel_bottleneck,
     "funnel_bottleneck_by_count": funnels.funnel_bottleneck_by_count,
     "funnel_by_landing_type": funnels.funnel_by_landing_type,
+    "landing_path_funnel": funnels.landing_path_funnel,
+    "returning_user_funnel_by_week": funnels.returning_user_funnel_by_week,
     "new_vs_returning_funnel": funnels.new_vs_returning_funnel,
     "geo_conversion": funnels.geo_conversion,
     "checkout_abandonment": funnels.checkout_abandonment,

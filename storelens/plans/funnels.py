@@ -3,9 +3,10 @@ first visits, the post-product funnel, bottlenecks and funnel-derived conversion
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.localtime import monday_of
 from storelens.functions.ordering import ORDER
 from storelens.functions.rates import ratio
 from storelens.operators.events import session_events
@@ -62,15 +63,52 @@ def funnel_by_landing_type(spark: SparkSession, data_dir: str, steps=DEFAULT_STE
     return funnel_table(s, steps, by=["landing_type"])
 
 
-def new_vs_returning_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:
-    """The funnel for new (session number 1) versus returning browsers' sessions."""
+def _sessions_by_visitor_type(spark: SparkSession, data_dir: str, steps) -> DataFrame:
+    """Session progress with ``visitor_type``: new (session number 1), returning, or unknown.
+
+    The session number is the first non-NULL ``ga_session_number`` in event order.
+    """
     first_number = F.min(
         F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number")))
     )
     s = common.sessions(spark, data_dir, steps=steps, first_attrs=(), extra={"_gsn": first_number})
     n = F.col("_gsn.ga_session_number")
     kind = F.when(n.isNull(), F.lit("unknown")).when(n == 1, F.lit("new")).otherwise(F.lit("returning"))
-    return funnel_table(s.withColumn("visitor_type", kind), steps, by=["visitor_type"])
+    return s.withColumn("visitor_type", kind)
+
+
+def new_vs_returning_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:
+    """The funnel for new (session number 1) versus returning browsers' sessions."""
+    return funnel_table(_sessions_by_visitor_type(spark, data_dir, steps), steps, by=["visitor_type"])
+
+
+def returning_user_funnel_by_week(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:
+    """The funnel of returning browsers' sessions per Monday week of the session's local start date.
+
+    Shows whether repeat visitors convert better or worse as the period goes on. Visitor
+    type is decided as in ``new_vs_returning_funnel``, so the weeks add up to its
+    returning rows.
+    """
+    s = _sessions_by_visitor_type(spark, data_dir, steps).where(F.col("visitor_type") == F.lit("returning"))
+    return funnel_table(s.withColumn("week_start", monday_of(F.col("local_date"))), steps, by=["week_start"])
+
+
+def landing_path_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS, min_sessions: int = 100) -> DataFrame:
+    """The funnel per normalized landing path, for paths with at least ``min_sessions`` started sessions.
+
+    Finer than ``funnel_by_landing_type``: it singles out the landing URLs that lose shoppers
+    inside one page type. The threshold keeps rates on a few sessions out of the ranking,
+    as in the channel report; sessions without a URL form no path and are left out. The
+    per-path counts are one aggregation with map-side combining, so a landing path that
+    holds a large share of all sessions (the home page) is not one hot task; the threshold
+    is a window over that small result, keyed like the aggregation, so it adds no shuffle.
+    """
+    s = common.sessions(spark, data_dir, steps=steps, first_attrs=(), typed_landing=True)
+    s = s.where(F.col("normalized_landing_page").isNotNull())
+    by = ["normalized_landing_page", "landing_type"]
+    f = funnel_table(s, steps, by=by)
+    entered = F.max(F.when(F.col("step_index") == 1, F.col("sessions"))).over(Window.partitionBy(*by))
+    return f.withColumn("_entered", entered).where(F.col("_entered") >= F.lit(min_sessions)).drop("_entered")
 
 
 def geo_conversion(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:
