@@ -10,7 +10,7 @@ HOME then HOME are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.ordering import ORDER
@@ -73,14 +73,40 @@ def session_paths(pages: DataFrame, keys=SESSION_KEYS) -> DataFrame:
     )
 
 
-def exit_patterns(pages: DataFrame) -> DataFrame:
-    s = session_paths(pages)
-    kind = (
+def exit_kind() -> Column:
+    """How a session of ``session_paths`` ended: it reached a product page, bounced after one page, or neither."""
+    return (
         F.when(F.col("reached_product"), F.lit("reached_product"))
         .when(F.col("depth") == 1, F.lit("bounce"))
         .otherwise(F.lit("browsed_without_product"))
     )
-    return s.groupBy("landing_type", "last_type", kind.alias("exit_kind")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def exit_patterns(pages: DataFrame) -> DataFrame:
+    s = session_paths(pages)
+    return s.groupBy("landing_type", "last_type", exit_kind().alias("exit_kind")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def depth_by_channel(paths: DataFrame, channels: DataFrame, keys=SESSION_KEYS) -> DataFrame:
+    """Depth and exit manner per (source, medium, landing_type) from per-session paths and channels.
+
+    ``paths`` is ``session_paths``; ``channels`` has one row per session with ``source`` and
+    ``medium``. Both are keyed by session, so the join is between two tables already
+    partitioned by that key; a session without a channel row keeps NULL source and medium.
+    """
+    s = paths.join(channels.select(*keys, "source", "medium"), list(keys), "left").withColumn("_kind", exit_kind())
+    out = s.groupBy("source", "medium", "landing_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("depth").cast("long").alias("pages"),
+        F.count_if(F.col("_kind") == F.lit("bounce")).alias("bounces"),
+        F.count_if(F.col("_kind") == F.lit("browsed_without_product")).alias("browsed_without_product"),
+        F.count_if(F.col("_kind") == F.lit("reached_product")).alias("reached_product"),
+    )
+    return (
+        out.withColumn("mean_depth", ratio("pages", "sessions"))
+        .withColumn("bounce_rate", ratio("bounces", "sessions"))
+        .withColumn("product_rate", ratio("reached_product", "sessions"))
+    )
 
 
 def repeat_browsing(pages: DataFrame) -> DataFrame:

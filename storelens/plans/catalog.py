@@ -49,6 +49,7 @@ JOBS = {
     "landing_distribution": navigation.landing_distribution,
     "exploration_depth": navigation.exploration_depth,
     "exit_patterns": navigation.exit_patterns,
+    "session_depth_by_channel": navigation.session_depth_by_channel,
     "repeat_browsing": navigation.repeat_browsing,
     "product_reach": navigation.product_reach,
     "category_return": navigation.category_return,

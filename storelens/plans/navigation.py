@@ -82,3 +82,16 @@ def landing_url_bounce_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "normalized_landing_page", "landing_type", "sessions", "bounces",
         ratio("bounces", "sessions").alias("bounce_rate"), "view_sessions",
     )
+
+
+def session_depth_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages per session and manner of exit per raw source and medium and landing type.
+
+    Separates channel quality from landing structure: a channel whose visitors bounce on
+    the same landing type as others is judged by its own depth and product reach there.
+    Sessions are those with at least one page; the channel is the source and medium of the
+    session's first event, before any cleaning.
+    """
+    paths = P.session_paths(common.pages(spark, data_dir))
+    channels = common.sessions(spark, data_dir, steps=None, first_attrs=("source", "medium"))
+    return P.depth_by_channel(paths, channels)

@@ -1,7 +1,8 @@
-"""Finer funnels add up to the coarser funnels they refine."""
+"""Finer breakdowns add up to the coarser tables they refine."""
 
 import pytest
 
+from storelens.plans.navigation import exit_patterns, page_sequence, session_depth_by_channel
 from storelens.plans.funnels import (
     funnel_by_landing_type,
     landing_path_funnel,
@@ -46,3 +47,23 @@ def test_returning_weeks_add_up_to_returning_rows(spark, export):
     total = _sum_by(weeks, ["step_index"])
     rows = new_vs_returning_funnel(spark, export).where("visitor_type = 'returning'")
     assert total == _sum_by(rows, ["step_index"])
+
+
+def test_channel_depth_adds_up_to_exit_patterns_and_pages(spark, export):
+    rows = session_depth_by_channel(spark, export).collect()
+    kinds = ("bounces", "browsed_without_product", "reached_product")
+    got = {}
+    for r in rows:
+        assert r["sessions"] == sum(r[k] for k in kinds)
+        for k, name in zip(kinds, ("bounce", "browsed_without_product", "reached_product")):
+            if r[k]:
+                got[(r["landing_type"], name)] = got.get((r["landing_type"], name), 0) + r[k]
+    want = {}
+    for r in exit_patterns(spark, export).collect():
+        want[(r["landing_type"], r["exit_kind"])] = want.get((r["landing_type"], r["exit_kind"]), 0) + r["sessions"]
+    assert got == want
+    pages = {}
+    for r in rows:
+        pages[r["landing_type"]] = pages.get(r["landing_type"], 0) + r["pages"]
+    want_pages = {r["landing_type"]: r["count"] for r in page_sequence(spark, export).groupBy("landing_type").count().collect()}
+    assert pages == want_pages
