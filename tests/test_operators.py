@@ -136,3 +136,27 @@ def test_absorption_matches_manual_solution(spark):
     assert math.isclose(got["CATEGORY"][0], 0.5) and math.isclose(got["HOME"][0], 0.25)
     assert math.isclose(got["CATEGORY"][1], 0.0, abs_tol=1e-12) and math.isclose(got["HOME"][1], 1.5)
     assert got["PRODUCT"] == (1.0, 0.0)
+
+
+def test_path_page_rank_job_matches_exact_solution(spark, sf001):
+    from storelens.plans.graphs import path_page_rank
+    from storelens.plans.navigation import page_sequence
+
+    pages = page_sequence(spark, sf001).toPandas()
+    pages = pages.sort_values(["user_pseudo_id", "ga_session_id", "position"])
+    nodes = sorted(pages["page_path"].unique())
+    idx = {x: i for i, x in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for _, g in pages.groupby(["user_pseudo_id", "ga_session_id"]):
+        seq = list(g["page_path"])
+        for a, b in zip(seq, seq[1:]):
+            w[idx[a], idx[b]] += 1
+    out = w.sum(axis=1)
+    p = np.where(out[:, None] > 0, w / np.where(out[:, None] > 0, out[:, None], 1), 1.0 / n)
+    want = np.linalg.solve(np.eye(n) - 0.85 * p.T, np.full(n, 0.15 / n))
+    got = {r["page_path"]: (r["rank"], r["in_moves"]) for r in path_page_rank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    for x in nodes:
+        assert math.isclose(got[x][0], want[idx[x]], rel_tol=1e-6), x
+        assert got[x][1] == int(w[:, idx[x]].sum())
