@@ -24,6 +24,7 @@ from storelens.functions.params import int_param, string_param
 from storelens.functions.ordering import ORDER, event_order
 
 SESSION_KEYS = ("user_pseudo_id", "ga_session_id")
+_SID = "_ga_session_id"
 DEFAULT_WINDOW = (ANALYSIS_START, ANALYSIS_END)
 
 
@@ -72,17 +73,24 @@ def session_events(
     ``window`` is an inclusive pair of local dates (None keeps every row). ``names``
     optionally keeps only some event names; it is a plain column predicate, so it and the
     time bounds are pushed into the Parquet scan. Filters run before the distinct, which
-    is equivalent because they are row predicates.
+    is equivalent because they are row predicates. With ``distinct`` the rows are hash
+    partitioned by session, which the distinct and the per-session windows share.
     """
     df = raw
     if names is not None:
         df = df.where(F.col("event_name").isin(list(names)))
     if window is not None:
         df = df.where(in_local_days("event_timestamp", window[0], window[1], tz))
-    df = df.where(F.col("user_pseudo_id").isNotNull() & int_param("ga_session_id").isNotNull())
+    df = df.withColumn(_SID, int_param("ga_session_id"))
+    df = df.where(F.col("user_pseudo_id").isNotNull() & F.col(_SID).isNotNull())
     if distinct:
-        df = df.dropDuplicates()
+        # The session id is a function of the row, so adding it leaves the distinct exact. Hash
+        # partitioning by (browser, session id) satisfies the distinct's clustering on all
+        # columns and, after the projection renames it, the per-session windows downstream:
+        # the raw rows are shuffled once, not by all columns and then again by session.
+        df = df.repartition("user_pseudo_id", _SID).dropDuplicates()
     cols = flat_columns(tz)
+    cols["ga_session_id"] = F.col(_SID)
     wanted = list(cols) if columns is None else list(dict.fromkeys([*SESSION_KEYS, *columns, ORDER]))
     return df.select(*[cols[c].alias(c) for c in wanted])
 
