@@ -38,3 +38,14 @@ def test_column_pruning_reaches_the_scan(spark, sf001):
     text = _formatted(spark, JOBS["channel_session_counts"](spark, sf001))
     schema = [ln for ln in text.splitlines() if ln.startswith("ReadSchema")][0]
     assert "items" not in schema and "ecommerce" not in schema and "geo" not in schema
+
+
+def test_copy_removal_shares_the_session_exchange(spark, sf001):
+    """The page table removes exact copies and numbers pages with one shuffle of the raw rows."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(JOBS["page_sequence"](spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = [ln for ln in plan.splitlines() if "Exchange " in ln]
+    assert len(exchanges) == 1 and "hashpartitioning(user_pseudo_id" in exchanges[0], plan
