@@ -30,12 +30,24 @@ PROPENSITY_CATEGORIES = ("landing_type", "device_category", "operating_system",
 
 
 def _classifier(categories, numeric=()) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categories]
+    idx = StringIndexer(inputCols=list(categories), outputCols=[f"{c}_i" for c in categories], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in categories], outputCols=[f"{c}_v" for c in categories],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in categories] + list(numeric), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
+
+
+def _feature_table(spark: SparkSession, features: DataFrame, job: str) -> DataFrame:
+    """Write the features once under the shared folder and read them back.
+
+    Fitting passes over its input once per indexer fit and once per optimizer iteration,
+    and scoring passes again; reading a written table keeps those passes from rebuilding
+    sessions from the raw export each time, and a lost executor re-reads one file split.
+    """
+    path = f"{scratch_location(spark, job)}/features"
+    features.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def propensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +72,7 @@ def propensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_propensity_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit on sessions starting up to 2020-12-06, save the pipeline, score 2020-12-07..2020-12-20."""
-    feats = propensity_features(spark, data_dir)
+    feats = _feature_table(spark, propensity_features(spark, data_dir), "purchase_propensity_features")
     train = feats.where(F.col("start_date") <= F.lit(TRAIN_END))
     test = feats.where(F.col("start_date") >= F.lit(SCORE_START))
     model = _classifier(PROPENSITY_CATEGORIES, ("is_new",)).fit(train)
@@ -80,11 +92,16 @@ def return_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, steps=("session_start",), typed_landing=True, first_attrs=("device_category", "source", "medium"),
         extra={"_gsn": first_number, "_cart": F.max(F.col("event_name") == F.lit("add_to_cart"))},
     ).where(F.col("reached_1"))
-    s = s.withColumn("start", F.col("_reach_1.ts"))
-    w = Window.partitionBy("user_pseudo_id").orderBy("start", "ga_session_id")
-    # One row per started session; the window is per browser over its sessions only.
-    s = s.withColumn("_k", F.row_number().over(w)).withColumn("_next", F.lead("start").over(w))
-    first = s.where((F.col("_k") == 1) & (F.col("_gsn.ga_session_number") == 1))
+    s = s.withColumn("start", F.col("_reach_1.ts")).withColumn("_at", F.struct("start", "ga_session_id"))
+    # The first started session and the next start per browser come from min aggregations
+    # (combined map-side) and joins against one row per browser, which adaptive execution
+    # splits when one browser holds a large share of all sessions; no per-browser window
+    # gathers a busy browser's sessions into one task.
+    firsts = s.groupBy("user_pseudo_id").agg(F.min("_at").alias("_first"))
+    s = s.join(firsts, "user_pseudo_id")
+    later = s.where(F.col("_at") > F.col("_first")).groupBy("user_pseudo_id").agg(F.min("start").alias("_next"))
+    first = s.where((F.col("_at") == F.col("_first")) & (F.col("_gsn.ga_session_number") == 1))
+    first = first.join(later, "user_pseudo_id", "left")
     within = (F.unix_micros("_next") - F.unix_micros("start")) <= F.lit(7 * 86_400 * 1_000_000)
     paths = session_paths(common.pages(spark, data_dir))
     joined = first.join(paths.select("user_pseudo_id", "ga_session_id", "depth", "reached_product"),
@@ -104,7 +121,7 @@ def return_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score first-time browsers of 2020-12-01..2020-12-13 (seven days observable) after fitting on earlier ones."""
-    feats = return_visit_features(spark, data_dir)
+    feats = _feature_table(spark, return_visit_features(spark, data_dir), "return_visit_features")
     train = feats.where(F.col("start_date") < F.lit(date(2020, 12, 1)))
     test = feats.where((F.col("start_date") >= F.lit(date(2020, 12, 1))) & (F.col("start_date") <= F.lit(date(2020, 12, 13))))
     cats = ("landing_type", "device_category", "source", "medium")
@@ -132,7 +149,7 @@ def session_path_clusters(spark: SparkSession, data_dir: str, k: int = 6, seed:
             "repeat_share"
         ),
     ).fillna({"repeat_share": 0.0})
-    per = per.withColumn("log_depth", F.log1p(F.col("depth").cast("double")))
+    per = _feature_table(spark, per.withColumn("log_depth", F.log1p(F.col("depth").cast("double"))), "session_path_features")
     cols = ["log_depth", "repeat_share", *[f"share_{t.lower()}" for t in TYPES]]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
