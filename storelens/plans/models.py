@@ -93,6 +93,8 @@ def return_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
         extra={"_gsn": first_number, "_cart": F.max(F.col("event_name") == F.lit("add_to_cart"))},
     ).where(F.col("reached_1"))
     s = s.withColumn("start", F.col("_reach_1.ts")).withColumn("_at", F.struct("start", "ga_session_id"))
+    # The session table is read three times below, so it is built from the raw events once.
+    s = _feature_table(spark, s, "return_visit_sessions")
     # The first started session and the next start per browser come from min aggregations
     # (combined map-side) and joins against one row per browser, which adaptive execution
     # splits when one browser holds a large share of all sessions; no per-browser window
