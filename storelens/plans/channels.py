@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from storelens.functions.ordering import ORDER
 from storelens.functions.urls import OWN_HOST
-from storelens.operators.channels import channel_counts, conversion_report, redaction_audit
+from storelens.functions.rates import rounded_ratio
+from storelens.operators.channels import (
+    channel_counts,
+    conversion_report,
+    drop_redacted_channels,
+    filter_min_sessions,
+    redaction_audit,
+    relabel_self_referral,
+)
 from storelens.plans import common
 
 VIEW_STEPS = ("session_start", "view_item")
@@ -74,3 +82,28 @@ def session_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
         F.count_if(~F.col("first_touch_source").eqNullSafe(F.col("s_source"))).alias("first_touch_differs"),
     )
     return out
+
+
+def channel_landing_matrix(
+    spark: SparkSession, data_dir: str, min_sessions: int = 100, own_hosts=(OWN_HOST,)
+) -> DataFrame:
+    """Started sessions and view_item rate per cleaned channel and landing type.
+
+    Shows which landings each channel should point to: the channel report split by the
+    landing page type of the session, cleaned the same way (redacted and NULL channels
+    dropped, the store's own host relabelled) and thresholded per cell, so a rate is only
+    shown where that channel sent at least ``min_sessions`` started sessions to that
+    landing type. Sessions without a URL form the NULL landing type.
+    """
+    s = common.sessions(spark, data_dir, steps=VIEW_STEPS, first_attrs=("source", "medium"), typed_landing=True)
+    cells = channel_counts(s, by=("source", "medium", "landing_type"))
+    cells = filter_min_sessions(relabel_self_referral(drop_redacted_channels(cells), own_hosts), min_sessions)
+    return cells.select(
+        "trim_source",
+        "source",
+        "medium",
+        "landing_type",
+        "session_cnt",
+        "view_cnt",
+        rounded_ratio(F.col("view_cnt"), F.col("session_cnt"), 3).alias("conversion_rate"),
+    )

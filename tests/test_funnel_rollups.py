@@ -67,3 +67,21 @@ def test_channel_depth_adds_up_to_exit_patterns_and_pages(spark, export):
         pages[r["landing_type"]] = pages.get(r["landing_type"], 0) + r["pages"]
     want_pages = {r["landing_type"]: r["count"] for r in page_sequence(spark, export).groupBy("landing_type").count().collect()}
     assert pages == want_pages
+
+
+def test_channel_landing_cells_add_up_to_channels(spark, export):
+    from storelens.plans.channels import channel_conversion_report, channel_landing_matrix
+
+    cells = channel_landing_matrix(spark, export, min_sessions=0).collect()
+    got = {}
+    for r in cells:
+        k = (r["trim_source"], r["source"], r["medium"])
+        s, v = got.get(k, (0, 0))
+        got[k] = (s + r["session_cnt"], v + r["view_cnt"])
+    want = {(r["trim_source"], r["source"], r["medium"]): (r["session_cnt"], r["view_cnt"])
+            for r in channel_conversion_report(spark, export, min_sessions=0).collect()}
+    assert got == want
+    kept = channel_landing_matrix(spark, export, min_sessions=3).collect()
+    assert {(r["source"], r["medium"], r["landing_type"]) for r in kept} == {
+        (r["source"], r["medium"], r["landing_type"]) for r in cells if r["session_cnt"] >= 3
+    }
