@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from storelens.functions.localtime import monday_of
 from storelens.functions.ordering import ORDER
 from storelens.functions.rates import ratio
-from storelens.operators.events import session_events
 from storelens.operators.funnel import bottleneck, funnel_by_grouping_sets, funnel_table, rebased_funnel
 from storelens.operators.sessions import DEFAULT_STEPS, first_visits, step_presence
 from storelens.plans import common
