@@ -37,48 +37,60 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def connected_identities(edges: DataFrame, browsers: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Components of the browser/customer graph, labelled by their smallest browser id.
-
-    ``edges`` has (``b`` browser, ``c`` customer); ``browsers`` lists every browser ``b``.
-    Every browser of a customer is first linked to that customer's smallest browser, which
-    gives a browser graph with the same components and no more edges than links (no pairs
-    within a customer are formed). The components then come from alternating large-star and
-    small-star rounds over the edge list (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014), which settle in O(log^2 n) rounds even on long chains in any id
-    order. The graph has settled when it is a set of stars: every leaf has one centre and no
-    centre is a leaf, and each centre is then the smallest browser of its component. The
-    per-node ``min`` aggregations combine map-side, and joins keyed by a centre that holds a
-    large share of all browsers are split by adaptive skew handling. A graph that has not
-    settled after ``max_rounds`` rounds raises instead of returning unfinished components.
+def star_components(links: DataFrame, job: str = "components", max_rounds: int = 200) -> DataFrame:
+    """Connected components of a graph: (``node``, ``label``), the label being the smallest node.
+
+    ``links`` has (``hi``, ``lo``) with ``hi > lo``, of any orderable type; nodes without a
+    link are not listed. Alternating large-star and small-star rounds over the edge list
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) settle in
+    O(log^2 n) rounds even on long chains in any id order. The graph has settled when it is
+    a set of stars: every leaf has one centre and no centre is a leaf. The per-node ``min``
+    aggregations combine map-side, and joins keyed by a centre that holds a large share of
+    all nodes are split by adaptive skew handling. A graph that has not settled after
+    ``max_rounds`` rounds raises instead of returning unfinished components.
     """
-    spark = edges.sparkSession
-    rounds = RoundTables(spark, "identity-components")
-    links = rounds.keep_fixed(edges.distinct(), "links")
-    first = links.groupBy("c").agg(F.min("b").alias("m"))
-    g = rounds.keep(
-        links.join(first, "c").where(F.col("b") != F.col("m")).select(F.col("b").alias("hi"), F.col("m").alias("lo")).distinct()
-    )
+    rounds = RoundTables(links.sparkSession, job)
+    g = rounds.keep(links.distinct())
     for _ in range(max_rounds):
-        g = rounds.keep(_large_star(g))
-        g = rounds.keep(_small_star(g))
         leaves = g.groupBy("hi").agg(F.count(F.lit(1)).alias("centres"))
         unsettled = leaves.where(F.col("centres") > 1).limit(1).count()
         if unsettled == 0:
             unsettled = g.select(F.col("lo").alias("hi")).join(leaves, "hi", "left_semi").limit(1).count()
         if unsettled == 0:
             break
+        g = rounds.keep(_large_star(g))
+        g = rounds.keep(_small_star(g))
     else:
-        raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    return g.select(F.col("hi").alias("node"), F.col("lo").alias("label")).unionByName(
+        g.select(F.col("lo").alias("node"), F.col("lo").alias("label")).distinct()
+    )
+
+
+def connected_identities(edges: DataFrame, browsers: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Components of the browser/customer graph, labelled by their smallest browser id.
+
+    ``edges`` has (``b`` browser, ``c`` customer); ``browsers`` lists every browser ``b``.
+    Every browser of a customer is first linked to that customer's smallest browser, which
+    gives a browser graph with the same components and no more edges than links (no pairs
+    within a customer are formed). Sizes and customer counts are joined to each other as
+    one row per component before the browsers meet them, in a single join whose large
+    components adaptive skew handling can split.
+    """
+    spark = edges.sparkSession
+    links = RoundTables(spark, "identity-links").keep_fixed(edges.distinct(), "links")
+    first = links.groupBy("c").agg(F.min("b").alias("m"))
+    to_first = links.join(first, "c").where(F.col("b") != F.col("m")).select(F.col("b").alias("hi"), F.col("m").alias("lo"))
+    components = star_components(to_first, "identity-components", max_rounds)
     labels = (
         browsers.distinct()
-        .join(g.select(F.col("hi").alias("b"), F.col("lo").alias("centre")), "b", "left")
-        .select("b", F.coalesce("centre", "b").alias("label"))
+        .join(components.withColumnRenamed("node", "b"), "b", "left")
+        .select("b", F.coalesce("label", "b").alias("label"))
     )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("browsers"))
-    customers = links.join(labels, "b").groupBy("label").agg(F.count_distinct("c").alias("customer_ids"))
-    out = labels.join(sizes, "label").join(customers, "label", "left")
-    return out.select(
+    customers = first.join(labels, F.col("m") == F.col("b")).groupBy("label").agg(F.count(F.lit(1)).alias("customer_ids"))
+    per_component = sizes.join(customers, "label", "left")
+    return labels.join(per_component, "label").select(
         F.col("b").alias("user_pseudo_id"),
         F.col("label").alias("identity_id"),
         "browsers",
@@ -135,8 +147,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         ranks = nxt.drop("_prev")
         dangling = stats["dangling"]
         if stats["d"] is not None and stats["d"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge within {max_rounds} rounds")
 
 
 ABSORB_SCHEMA = T.StructType(
