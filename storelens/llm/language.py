@@ -29,6 +29,7 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 GRAM_SLOTS = 1 << 15
 BATCH_CHARS = 8_000_000
+MOST_WORDS = 500_000
 UNDETERMINED = "und"
 
 
@@ -176,42 +177,51 @@ def fit(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
-def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, lang_pred, score`` for the whole text of every row.
+class Labeller:
+    """Labels whole texts with a trained model; scores of words seen before are kept up to a bounded number."""
 
-    ``score`` is the mean posterior of the predicted language over all words. A NULL text or one
-    without a letter is ``und`` with score 0; ties go to the first language in alphabetical order.
-    """
+    def __init__(self, model: Model) -> None:
+        self.model = model
+        self.words: dict[str, int] = {}
+        self.scores = np.zeros((0, max(1, len(model.languages))), np.float32)
 
-    def label(texts: list[str | None], known: dict[str, int], table_: list[np.ndarray]) -> list[tuple[str, float]]:
+    def __call__(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """(language, score) per text."""
+        return [x for a, b in slices([len(t or "") for t in texts], BATCH_CHARS) for x in self._label(texts[a:b])]
+
+    def _label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         split = [WORD.findall((t or "").lower()) for t in texts]
         lengths = np.fromiter(map(len, split), np.int64, len(split))
         out = [(UNDETERMINED, 0.0)] * len(texts)
         some = np.flatnonzero(lengths)
-        if not len(some) or not model.languages:
+        if not len(some) or not self.model.languages:
             return out
-        fresh = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known]
-        if fresh:
+        if len(self.words) > MOST_WORDS:
+            self.words, self.scores = {}, self.scores[:0]
+        known = self.words
+        if fresh := [w for w in dict.fromkeys(w for words in split for w in words) if w not in known]:
             known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
-            table_[0] = np.concatenate([table_[0], emissions(fresh, model).astype(np.float32)])
+            self.scores = np.concatenate([self.scores, emissions(fresh, self.model).astype(np.float32)])
         ids = np.fromiter((known[w] for words in split for w in words), np.int64, int(lengths.sum()))
         starts = np.concatenate([[0], np.cumsum(lengths[some])[:-1]])
-        means = np.add.reduceat(posteriors(table_[0][ids], starts, lengths[some], model.switch), starts, axis=0)
+        means = np.add.reduceat(posteriors(self.scores[ids], starts, lengths[some], self.model.switch), starts, axis=0)
         means = means / means.sum(axis=1, keepdims=True)
         for i, best, row in zip(some, means.argmax(axis=1), means):
-            out[i] = (model.languages[best], float(row[best]))
+            out[i] = (self.model.languages[best], float(row[best]))
         return out
 
+
+def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, lang_pred, score`` for the whole text of every row.
+
+    ``score`` is the mean posterior of the predicted language over all words. A NULL text or one
+    without a letter is ``und`` with score 0; ties go to the first language in alphabetical order.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
-        table_ = [np.zeros((0, max(1, len(model.languages))), np.float32)]
+        label = Labeller(model)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            found = []
-            for a, b in slices([len(t or "") for t in texts], BATCH_CHARS):
-                if len(known) > 500_000:
-                    known, table_[0] = {}, table_[0][:0]
-                found += label(texts[a:b], known, table_)
+            found = label(batch.column(1).to_pylist())
             columns = [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
@@ -219,6 +229,19 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least_score: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language, with all their columns."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = Labeller(model)
+        for batch in batches:
+            found = label(batch.column(at).to_pylist())
+            yield batch.filter(pa.array([language != UNDETERMINED and score >= least_score for language, score in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; a fifth of the documents is held out from training."""
     docs = table(spark, data_dir, "documents")

@@ -146,6 +146,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their group of near-duplicates, with all their columns."""
+    found = near_duplicates(docs, id_col, text_col, width)
+    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word SimHash fingerprints are linked, fingerprints in hexadecimal."""
     found = near_duplicates(table(spark, data_dir, "documents"))
