@@ -200,7 +200,7 @@ def _uniform(*keys: np.ndarray | int) -> np.ndarray:
     return ((x >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
 
 
-def _truncated(place: np.ndarray, top: float, uniform: np.ndarray) -> np.ndarray:
+def _truncated(place: np.ndarray, top: np.ndarray | float, uniform: np.ndarray) -> np.ndarray:
     """Gumbel variables around ``place`` (a log mass), given that they do not exceed ``top``."""
     with np.errstate(divide="ignore", over="ignore"):
         return place - np.log(np.exp(np.minimum(place - top, 700.0)) - np.log(uniform))
@@ -252,27 +252,50 @@ class Path:
     used: dict[int, set[int]]
 
 
-def sample_text(lattices: Lattices, draws: list[tuple[np.ndarray, np.ndarray]], key: int) -> tuple[list[Path], float]:
+def branch_bounds(
+    lattices: Lattices, edges: np.ndarray, sizes: np.ndarray, keys: np.ndarray, tops: np.ndarray, draw: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of every edge, and the largest perturbed value of all that turns aside there.
+
+    Several texts' paths may lie one after the other: ``sizes`` are their numbers of edges, ``keys``
+    and ``tops`` their random keys and their own perturbed values.
+    """
+    width = lattices.chance.shape[1]
+    state, taken = np.divmod(edges, width)
+    others, usual = lattices.others[state], taken == lattices.likely[state]
+    chance = np.where(usual, 1.0 - others, lattices.chance.ravel()[edges])
+    logs = np.log(chance)
+    starts = np.cumsum(sizes) - sizes
+    before = np.concatenate([np.zeros(1), np.cumsum(logs)])
+    aside = np.where(usual, others, 1.0 - chance)
+    open_ = np.flatnonzero(aside > 0.0)
+    text = np.repeat(np.arange(len(sizes)), sizes)[open_]
+    start = starts[text]
+    place = before[open_] - before[start] + np.log(aside[open_])
+    bounds = np.full(len(edges), -np.inf)
+    bounds[open_] = _truncated(place, tops[text], _uniform(keys[text], open_ - start, draw, 1 << 40))
+    return logs, bounds
+
+
+def top_values(keys: np.ndarray) -> np.ndarray:
+    """The largest perturbed value over all segmentations of each text, a standard Gumbel variable."""
+    return -np.log(-np.log(_uniform(keys, 0, 0, 1 << 41)))
+
+
+def sample_text(lattices: Lattices, first: Path, draws: list[tuple[np.ndarray, np.ndarray]], key: int) -> tuple[list[Path], float]:
     """Up to ``len(draws)`` different segmentations of one text, best perturbed value first, and the largest open bound.
 
-    ``draws`` are independent samples of the whole text as (edges, edges per word); a new path takes
-    over the next one behind the word in which it branches off.
+    ``draws`` are independent samples of the whole text as (edges, edges per word), the first of them in
+    ``first``; a new path takes over the next one behind the word in which it branches off.
     """
     chances, width = lattices.chance.ravel(), lattices.chance.shape[1]
 
     def begin(edges: np.ndarray, lengths: np.ndarray, top: float, since: int, draw: int) -> Path:
-        state, taken = np.divmod(edges, width)
-        chance, others = chances[edges].astype(np.float64), lattices.others[state]
-        aside = np.where(taken == lattices.likely[state], others, 1.0 - chance)
-        logs = np.where(taken == lattices.likely[state], np.log1p(-others), np.log(chance))
-        bounds = np.full(len(edges), -np.inf)
-        open_ = np.flatnonzero(aside[since:] > 0.0) + since
-        before = (np.cumsum(logs) - logs)[open_]
-        bounds[open_] = _truncated(before + np.log(aside[open_]), top, _uniform(key, open_, draw, 1 << 40))
+        logs, bounds = branch_bounds(lattices, edges, np.array([len(edges)]), np.array([key]), np.array([top]), draw)
+        bounds[:since] = -np.inf
         return Path(edges, np.cumsum(lengths), float(logs.sum()), bounds, {})
 
-    top = float(-np.log(-np.log(_uniform(key, 0, 0, 1 << 41))))
-    paths = [begin(*draws[0], top, 0, 0)]
+    paths = [first]
     for draw in range(1, len(draws) + 1):
         tops = [float(p.bounds.max(initial=-np.inf)) for p in paths]
         best = int(np.argmax(tops))
@@ -310,14 +333,13 @@ def sample_texts(keys: list[int], texts: list[str], lattices: Lattices, samples:
         found = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
         words += found
         counts.append(len(found))
-    distinct = list(dict.fromkeys(words))
-    fresh = [w for w in distinct if w not in lattices.words]
+    fresh = list(set(words).difference(lattices.words))
     if not lattices.fits(fresh):
-        lattices.__init__(lattices.vocabulary, max(ROOM, states_of(distinct)))
-        fresh = distinct
+        fresh = list(set(words))
+        lattices.__init__(lattices.vocabulary, max(ROOM, states_of(fresh)))
     lattices.add(fresh)
     vocabulary = lattices.vocabulary
-    states = np.fromiter((lattices.words[w] for w in words), np.int64, len(words))
+    states = np.array(list(map(lattices.words.__getitem__, words)), np.int64)
     sizes = np.array(counts, np.int64)
     ends = np.cumsum(sizes)
     owner = np.repeat(np.array(keys, np.int64), sizes)
@@ -326,10 +348,16 @@ def sample_texts(keys: list[int], texts: list[str], lattices: Lattices, samples:
     for draw in range(samples):
         edges, lengths = walk(lattices, states, owner, places, draw)
         drawn.append((edges, lengths, np.concatenate([[0], np.cumsum(lengths)])))
+    edges, lengths, offsets = drawn[0]
+    bounds_at = offsets[np.append(0, ends)]
+    seeds = np.array(keys, np.int64)
+    logs, bounds = branch_bounds(lattices, edges, np.diff(bounds_at), seeds, top_values(seeds), 0)
     out, pieces = [], lattices.piece.ravel()
-    for key, end, size in zip(keys, ends.tolist(), counts):
-        own = [(edges[offsets[end - size] : offsets[end]], lengths[end - size : end]) for edges, lengths, offsets in drawn]
-        paths, bound = sample_text(lattices, own, key)
+    for i, (key, end, size) in enumerate(zip(keys, ends.tolist(), counts)):
+        own = slice(bounds_at[i], bounds_at[i + 1])
+        first = Path(edges[own], np.cumsum(lengths[end - size : end]), float(logs[own].sum()), bounds[own], {})
+        draws = [(e[o[end - size] : o[end]], n[end - size : end]) for e, n, o in drawn]
+        paths, bound = sample_text(lattices, first, draws, key)
         out.append(
             [(_spell(pieces[p.edges], vocabulary), p.log_prob, float(-np.expm1(-np.exp(min(p.log_prob - bound, 700.0))))) for p in paths]
         )
