@@ -85,15 +85,14 @@ def session_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def channel_landing_matrix(
-    spark: SparkSession, data_dir: str, min_sessions: int = 100, own_hosts=(OWN_HOST,)
+    spark: SparkSession, data_dir: str, min_sessions: int = 0, own_hosts=(OWN_HOST,)
 ) -> DataFrame:
     """Started sessions and view_item rate per cleaned channel and landing type.
 
     Shows which landings each channel should point to: the channel report split by the
     landing page type of the session, cleaned the same way (redacted and NULL channels
-    dropped, the store's own host relabelled) and thresholded per cell, so a rate is only
-    shown where that channel sent at least ``min_sessions`` started sessions to that
-    landing type. Sessions without a URL form the NULL landing type.
+    dropped, the store's own host relabelled). Every cell is returned unless the caller asks
+    for at least ``min_sessions`` started sessions per channel and landing type. Sessions without a URL form the NULL landing type.
     """
     s = common.sessions(spark, data_dir, steps=VIEW_STEPS, first_attrs=("source", "medium"), typed_landing=True)
     cells = channel_counts(s, by=("source", "medium", "landing_type"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.experiment import assignment_units, clean_exposures, compare_variants, exposure_audit
+from storelens.operators.experiment import CONTROL, assignment_units, clean_exposures, compare_variants, exposure_audit
 from storelens.plans import common
 from storelens.sources.export import read_table
 
@@ -25,8 +25,12 @@ def experiment_units(spark: SparkSession, data_dir: str, first_attrs=()) -> Data
 
 
 def sort_order_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """view_item rate of each sort-order variant's users, with diff, lift and z against 'recommended'."""
-    return compare_variants(experiment_units(spark, data_dir))
+    """view_item rate of each sort-order variant's users, with diff, lift and z against 'recommended'.
+
+    The control differs from itself by 0; its lift and z are NULL.
+    """
+    found = compare_variants(experiment_units(spark, data_dir))
+    return found.withColumn("diff", F.when(F.col("variant") == F.lit(CONTROL), F.lit(0.0)).otherwise(F.col("diff")))
 
 
 def ab_test_by_device(spark: SparkSession, data_dir: str) -> DataFrame:

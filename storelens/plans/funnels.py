@@ -21,7 +21,7 @@ def closed_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> Da
 
 def unordered_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:
     """Started sessions containing every step up to each one, in any order."""
-    ev = common.events(spark, data_dir, distinct=False)
+    ev = common.events(spark, data_dir, distinct=False, names=list(steps))
     return funnel_table(step_presence(ev, steps), steps)
 
 
@@ -92,12 +92,11 @@ def returning_user_funnel_by_week(spark: SparkSession, data_dir: str, steps=DEFA
     return funnel_table(s.withColumn("week_start", monday_of(F.col("local_date"))), steps, by=["week_start"])
 
 
-def landing_path_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS, min_sessions: int = 100) -> DataFrame:
-    """The funnel per normalized landing path, for paths with at least ``min_sessions`` started sessions.
+def landing_path_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS, min_sessions: int = 0) -> DataFrame:
+    """The funnel per normalized landing path, of all paths or those with at least ``min_sessions`` started sessions.
 
     Finer than ``funnel_by_landing_type``: it singles out the landing URLs that lose shoppers
-    inside one page type. The threshold keeps rates on a few sessions out of the ranking,
-    as in the channel report; sessions without a URL form no path and are left out. The
+    inside one page type. A threshold keeps rates on a few sessions out of a ranking; sessions without a URL form no path and are left out. The
     per-path counts are one aggregation with map-side combining, so a landing path that
     holds a large share of all sessions (the home page) is not one hot task; the threshold
     is a window over that small result, keyed like the aggregation, so it adds no shuffle.

@@ -19,7 +19,7 @@ from storelens import fs
 from storelens.plans import common
 from storelens.plans.audits import event_quality_audit
 from storelens.sources.export import read_path
-from storelens.streaming.merge import FLAT_COLUMNS, ROW_ID, merge_into_partitions, split_export
+from storelens.streaming.merge import FLAT_COLUMNS, ROW_ID, merge_into_partitions, read_partitions, split_export
 
 
 def ingest_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def write_daily_export(spark: SparkSession, data_dir: str, output: str) -> dict:
 
 
 def _manifest(spark: SparkSession, root: str) -> list[str]:
-    text = fs.read_text(spark, f"{root}/_manifest.json")
+    text = fs.committed_text(spark, f"{root}/_shards")
     return json.loads(text) if text else []
 
 
@@ -54,7 +54,9 @@ def refresh_daily_export(spark: SparkSession, landing: str, root: str) -> list[s
 
     Every entry directly under ``landing`` is one delivered shard. Events live in
     ``<root>/events`` (partitioned by local_date) and rows lacking an id in
-    ``<root>/_quarantine`` (partitioned by shard date); the shard list is replaced last.
+    ``<root>/_quarantine`` (partitioned by shard date). The shard list is committed last, so
+    a run stopped at any moment is repeated in full, and merging the same rows again changes
+    nothing.
     """
     done = set(_manifest(spark, root))
     shards = [s for s in fs.list_names(spark, landing) if not s.startswith((".", "_")) and s not in done]
@@ -64,14 +66,14 @@ def refresh_daily_export(spark: SparkSession, landing: str, root: str) -> list[s
     good, bad = split_export(raw)
     merge_into_partitions(spark, f"{root}/events", good, "local_date", [ROW_ID])
     merge_into_partitions(spark, f"{root}/_quarantine", bad, "shard_date", [ROW_ID])
-    fs.write_text(spark, f"{root}/_manifest.json", json.dumps(sorted(done | set(shards))))
+    fs.commit_text(spark, f"{root}/_shards", json.dumps(sorted(done | set(shards))))
     return shards
 
 
 def refreshed_events(spark: SparkSession, root: str) -> DataFrame:
     """The current flat event table of a refreshed root, in the ingest columns."""
-    return spark.read.parquet(f"{root}/events").select(*FLAT_COLUMNS)
+    return read_partitions(spark, f"{root}/events").select(*FLAT_COLUMNS)
 
 
 def refreshed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/_quarantine").drop(ROW_ID)
+    return read_partitions(spark, f"{root}/_quarantine").drop(ROW_ID)

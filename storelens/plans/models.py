@@ -122,9 +122,12 @@ def return_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score first-time browsers of 2020-12-01..2020-12-13 (seven days observable) after fitting on earlier ones."""
+    """Score first-time browsers of 2020-12-01..2020-12-13 (seven days observable) after fitting on earlier ones.
+
+    Training ends on 2020-11-23, so that its seven-day labels are known before the scored period begins.
+    """
     feats = _feature_table(spark, return_visit_features(spark, data_dir), "return_visit_features")
-    train = feats.where(F.col("start_date") < F.lit(date(2020, 12, 1)))
+    train = feats.where(F.col("start_date") <= F.lit(date(2020, 11, 23)))
     test = feats.where((F.col("start_date") >= F.lit(date(2020, 12, 1))) & (F.col("start_date") <= F.lit(date(2020, 12, 13))))
     cats = ("landing_type", "device_category", "source", "medium")
     model = _classifier(cats, ("log_depth", "saw_product", "carted", "log_duration")).fit(train)

@@ -2,27 +2,29 @@
 
 ``merge_snapshots`` maintains a profile store under one root folder:
 
-    <root>/snapshots/last_updated_date=.../   distinct snapshot rows (the source of truth)
-    <root>/profiles/v=<n>/                     the current-profile table, one version per merge
-    <root>/history/v=<n>/                      the versioned attribute history
-    <root>/CURRENT                             the committed version number
-
-A merge adds a batch to the snapshot partitions it touches (union, distinct, dynamic
-partition overwrite), recomputes profiles and history only for the browsers in the batch,
-and writes them beside the untouched rows of the previous version as a new version; the
-version pointer is replaced last. The result is a function of the set of distinct
-snapshot rows seen, so batches applied in any order or twice give the same tables, and a
-merge stopped before the pointer moves is simply run again.
+    <root>/snapshots/                          distinct snapshot rows by date (the source of truth)
+    <root>/profiles/<id>/                      the current-profile table, a new folder per merge
+    <root>/history/<id>/                       the versioned attribute history
+    <root>/_commits/<number>                   the folder id of each committed version
+
+A merge adds a batch to the snapshot partitions it touches, recomputes profiles and history
+only for the browsers in the batch, and writes them beside the untouched rows of the
+previous version into new folders; the version is committed last. The result is a function
+of the set of distinct snapshot rows seen, so batches applied in any order or twice give the
+same tables, and a merge stopped at any moment is simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens import fs
 from storelens.operators.profiles import USER, audience_membership, latest_profiles, profile_history
 from storelens.sources.export import GA_USERS, read_table
+from storelens.streaming.merge import merge_into_partitions, read_partitions
 
 
 def user_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,40 +42,24 @@ def audience_membership_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience_membership(read_table(spark, data_dir, "ga_users"))
 
 
-def _version(spark: SparkSession, root: str) -> int:
-    text = fs.read_text(spark, f"{root}/CURRENT")
-    return int(text.strip()) if text else 0
-
-
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    v = _version(spark, root)
-    return spark.read.parquet(f"{root}/{name}/v={v}") if v else None
+    """``profiles`` or ``history`` as last committed; None before the first merge."""
+    folder = fs.committed_text(spark, f"{root}/_commits")
+    return spark.read.parquet(f"{root}/{name}/{folder}") if folder else None
 
 
 def merge_snapshots(spark: SparkSession, root: str, batch: DataFrame) -> int:
     """Merge a batch of ga_users snapshot rows into the profile store at ``root``; returns the new version."""
-    batch = batch.select(*[F.col(f.name) for f in GA_USERS.fields]).dropDuplicates()
-    snap_dir = f"{root}/snapshots"
-    dates = [r[0] for r in batch.select("last_updated_date").distinct().collect()]
-    merged = batch
-    if fs.exists(spark, snap_dir) and dates:
-        old = spark.read.schema(GA_USERS).parquet(snap_dir).where(F.col("last_updated_date").isin(dates))
-        merged = old.unionByName(batch)
-    merged = merged.dropDuplicates().checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("last_updated_date")
-        .parquet(snap_dir)
-    )
-    everything = spark.read.schema(GA_USERS).parquet(snap_dir)
+    columns = [f.name for f in GA_USERS.fields]
+    batch = batch.select(*columns).withColumn("_row", F.sha2(F.to_json(F.struct(*columns)), 256))
+    merge_into_partitions(spark, f"{root}/snapshots", batch, "last_updated_date", ["_row"])
+    everything = read_partitions(spark, f"{root}/snapshots").drop("_row")
     touched = batch.select(USER).distinct()
     theirs = everything.join(touched, USER, "left_semi")
-    version = _version(spark, root) + 1
+    folder = uuid.uuid4().hex[:16]
     for name, build in (("profiles", latest_profiles), ("history", profile_history)):
         fresh = build(theirs)
-        prev = current_table(spark, root, name)
-        table = fresh if prev is None else prev.join(touched, USER, "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(f"{root}/{name}/v={version}")
-    fs.write_text(spark, f"{root}/CURRENT", str(version))
-    return version
+        previous = current_table(spark, root, name)
+        table = fresh if previous is None else previous.join(touched, USER, "left_anti").unionByName(fresh)
+        table.write.parquet(f"{root}/{name}/{folder}")
+    return fs.commit_text(spark, f"{root}/_commits", folder)

@@ -81,7 +81,7 @@ def approx_top_landing_paths(spark: SparkSession, data_dir: str, min_share: floa
 def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized site search term: searches, searching sessions and sessions with a
     product view after their first search for the term."""
-    ev = common.events(spark, data_dir, distinct=True)
+    ev = common.events(spark, data_dir, distinct=True, names=["view_search_results", "view_item"])
     w = Window.partitionBy(*SESSION_KEYS)
     ev = ev.withColumn("_last_view", F.max(F.when(F.col("event_name") == F.lit("view_item"), F.col(ORDER))).over(w))
     searches = ev.where((F.col("event_name") == F.lit("view_search_results")) & F.col("search_term").isNotNull())

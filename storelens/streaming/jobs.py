@@ -2,7 +2,7 @@
 
 Each job reads the landing folder as a file stream with the declared export schema and
 sinks every micro-batch through ``foreachBatch`` into partitioned tables with
-``merge_into_partitions``. The merge is idempotent, so a micro-batch replayed after a
+``merge_into_partitions``, whose commits survive a stop at any moment. The merge is idempotent, so a micro-batch replayed after a
 restart from the checkpoint changes nothing, and repeats are dropped however far apart
 they arrive, because the deduplication state is the table itself rather than an
 in-memory state store that would have to hold every key forever. Late rows need no
@@ -12,15 +12,20 @@ watermark: they merge into the partition they belong to.
 * ``stream_daily_funnel``: session step events stored by session bucket; after each batch
   the touched buckets' session progress is recomputed, and the funnel per local day of
   the first session_start is read from that progress table.
-* ``stream_active_users_hourly``: (hour, browser) pairs and row fingerprints per day.
+* ``stream_active_users_hourly``: (hour, browser) pairs and row fingerprints per day, and
+  the hourly counts of every day that a batch touches.
 * ``stream_revenue_per_hour``: purchase rows by transaction bucket; each transaction's
   earliest row decides its hour and revenue.
+
+A job works off the files that wait and returns, or keeps running when ``every`` names a
+processing interval such as ``"1 minute"``; it then returns the running query.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.localtime import local_date
 from storelens.functions.ordering import ORDER
@@ -29,7 +34,9 @@ from storelens.operators.events import SESSION_KEYS, session_events
 from storelens.operators.funnel import funnel_table
 from storelens.operators.sessions import DEFAULT_STEPS, summarize_sessions
 from storelens.sources.export import GA_EVENTS
-from storelens.streaming.merge import FLAT_COLUMNS, ROW_ID, merge_into_partitions, row_fingerprint, split_export
+from storelens.streaming.merge import (
+    FLAT_COLUMNS, ROW_ID, merge_into_partitions, read_partitions, replace_partitions, row_fingerprint, split_export,
+)
 
 BUCKETS = 64
 
@@ -42,9 +49,13 @@ def read_export_stream(spark: SparkSession, landing: str, max_files: int | None
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, sink, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(stream: DataFrame, sink, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def utc_hour(ts):
@@ -57,7 +68,9 @@ def _bucket(*cols: str):
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(BUCKETS)).cast("int")
 
 
-def stream_event_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
+def stream_event_ingest(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Append the landing folder's rows to ``<root>/events`` and ``<root>/_quarantine``, repeats once."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -65,10 +78,12 @@ def stream_event_ingest(spark: SparkSession, landing: str, root: str, checkpoint
         merge_into_partitions(spark, f"{root}/events", good, "local_date", [ROW_ID])
         merge_into_partitions(spark, f"{root}/_quarantine", bad, "shard_date", [ROW_ID])
 
-    _run(read_export_stream(spark, landing, max_files), sink, checkpoint)
+    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
 
 
-def stream_daily_funnel(spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
+def stream_daily_funnel(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep ``<root>/progress`` (funnel progress per session) current as rows arrive."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -80,7 +95,7 @@ def stream_daily_funnel(spark: SparkSession, landing: str, root: str, checkpoint
         touched = merge_into_partitions(
             spark, f"{root}/steps", steps, "bucket", [*SESSION_KEYS, "event_timestamp", "event_name", "batch_event_index"]
         )
-        stored = spark.read.parquet(f"{root}/steps").where(F.col("bucket").isin(touched))
+        stored = read_partitions(spark, f"{root}/steps", touched)
         stored = stored.withColumn(ORDER, F.struct(
             F.col("event_timestamp").alias("ts"), F.col("batch_event_index").isNull().alias("idx_null"),
             F.col("batch_event_index").alias("idx"), F.col("event_name").alias("name")))
@@ -91,20 +106,19 @@ def stream_daily_funnel(spark: SparkSession, landing: str, root: str, checkpoint
             *[F.col(f"reached_{i}") for i in range(1, len(DEFAULT_STEPS) + 1)],
             _bucket(*SESSION_KEYS).alias("bucket"),
         )
-        (
-            prog.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(f"{root}/progress")
-        )
+        replace_partitions(spark, f"{root}/progress", prog, "bucket", touched)
 
-    _run(read_export_stream(spark, landing, max_files), sink, checkpoint)
+    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
 
 
 def daily_funnel_result(spark: SparkSession, root: str) -> DataFrame:
-    prog = spark.read.parquet(f"{root}/progress")
+    prog = read_partitions(spark, f"{root}/progress")
     return funnel_table(prog, DEFAULT_STEPS, by=["local_date"]).select("local_date", "step_index", "step", "sessions")
 
 
-def stream_active_users_hourly(spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
+def stream_active_users_hourly(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep (hour, browser) pairs and distinct row fingerprints per hour in ``root``."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -115,21 +129,25 @@ def stream_active_users_hourly(spark: SparkSession, landing: str, root: str, che
             hour.alias("hour_start"), day.alias("day"), "user_pseudo_id", ROW_ID,
             (F.col("event_name") == F.lit("session_start")).alias("is_start"),
         )
-        merge_into_partitions(spark, f"{root}/rows", rows, "day", [ROW_ID])
+        touched = merge_into_partitions(spark, f"{root}/rows", rows, "day", [ROW_ID])
+        hourly = read_partitions(spark, f"{root}/rows", touched).groupBy("day", "hour_start").agg(
+            F.count_distinct("user_pseudo_id").alias("users"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if("is_start").alias("session_starts"),
+        )
+        replace_partitions(spark, f"{root}/hourly", hourly, "day", touched)
 
-    _run(read_export_stream(spark, landing, max_files), sink, checkpoint)
+    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
 
 
 def active_users_result(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(f"{root}/rows")
-    return rows.groupBy("hour_start").agg(
-        F.count_distinct("user_pseudo_id").alias("users"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if("is_start").alias("session_starts"),
-    )
+    """The hourly counts over all rows of the batches so far."""
+    return read_partitions(spark, f"{root}/hourly").drop("day")
 
 
-def stream_revenue_per_hour(spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
+def stream_revenue_per_hour(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep distinct purchase rows by transaction bucket and each touched bucket's transactions."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -142,7 +160,7 @@ def stream_revenue_per_hour(spark: SparkSession, landing: str, root: str, checkp
         ).where(valid_transaction())
         p = p.withColumn("bucket", _bucket("transaction_id"))
         touched = merge_into_partitions(spark, f"{root}/purchases", p, "bucket", [ROW_ID])
-        stored = spark.read.parquet(f"{root}/purchases").where(F.col("bucket").isin(touched))
+        stored = read_partitions(spark, f"{root}/purchases", touched)
         tx = stored.groupBy("bucket", "transaction_id").agg(
             F.min(F.struct(*earliest_row_key(), F.col("revenue_usd").alias("rev"))).alias("_f"),
             F.count(F.lit(1)).alias("purchase_rows"),
@@ -150,16 +168,13 @@ def stream_revenue_per_hour(spark: SparkSession, landing: str, root: str, checkp
             "bucket", "transaction_id", utc_hour(F.col("_f._ts")).alias("hour_start"),
             F.col("_f.rev").alias("revenue_usd"), "purchase_rows",
         )
-        (
-            tx.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(f"{root}/transactions")
-        )
+        replace_partitions(spark, f"{root}/transactions", tx, "bucket", touched)
 
-    _run(read_export_stream(spark, landing, max_files), sink, checkpoint)
+    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
 
 
 def revenue_per_hour_result(spark: SparkSession, root: str) -> DataFrame:
-    tx = spark.read.parquet(f"{root}/transactions")
+    tx = read_partitions(spark, f"{root}/transactions")
     return tx.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("revenue_usd").alias("revenue_usd"),
@@ -168,4 +183,4 @@ def revenue_per_hour_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingested_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/events").select(*FLAT_COLUMNS)
+    return read_partitions(spark, f"{root}/events").select(*FLAT_COLUMNS)

@@ -1,18 +1,28 @@
-"""Idempotent merges into partitioned Parquet tables.
+"""Merges into partitioned Parquet tables that are safe to stop at any moment.
 
-``merge_into_partitions`` unions a batch with the existing rows of the partitions the batch
-touches, keeps one row per key, and overwrites exactly those partitions (dynamic partition
-overwrite). Replaying a batch, or applying batches in another order, leaves the same
-table, which is what makes the streaming jobs' foreachBatch sinks and the incremental
-refresh safe to restart after a stop at any point.
+A table is a folder of write folders and a numbered manifest per commit, which says in
+which write folder each partition lives:
+
+    <table>/data-<id>/_part=<value>/     whole partitions, written once and never changed
+    <table>/_commits/<number>            {"schema": ..., "partitions": {value: write folder}}
+
+``merge_into_partitions`` joins a batch with the rows of the partitions it touches, keeps
+one row per key, writes these partitions to a new folder and then commits a manifest that
+points to them. Readers see the old partitions until that moment and the new ones after
+it. A run stopped before its commit leaves an unused folder and is simply repeated; a
+batch that is merged again changes nothing. Superseded folders stay, so that queries that
+still read them finish; the store's own retention rules may remove them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storelens import fs
 from storelens.functions.localtime import export_date
@@ -25,6 +35,7 @@ FLAT_COLUMNS = (
     "transaction_id", "revenue_usd",
 )
 ROW_ID = "_row_id"
+PART = "_part"
 
 
 def row_fingerprint(df: DataFrame) -> DataFrame:
@@ -57,26 +68,47 @@ def split_export(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def _manifest(spark: SparkSession, table: str) -> dict | None:
+    text = fs.committed_text(spark, f"{table}/_commits")
+    return json.loads(text) if text else None
+
+
+def read_partitions(spark: SparkSession, table: str, only: Sequence | None = None) -> DataFrame | None:
+    """The table as last committed, or those of its partitions whose value is in ``only``; None before the first commit."""
+    manifest = _manifest(spark, table)
+    if manifest is None:
+        return None
+    schema = StructType.fromJson(manifest["schema"])
+    wanted = None if only is None else {str(v) for v in only}
+    paths = [f"{table}/{folder}/{PART}={value}" for value, folder in manifest["partitions"].items() if wanted is None or value in wanted]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str, values: Sequence) -> None:
+    """Commit ``rows`` as the new content of the partitions ``values`` (no rows: an empty partition).
+
+    Writing is balanced by size, so a partition that holds most rows is written by many tasks.
+    """
+    manifest = _manifest(spark, table) or {"partitions": {}}
+    partitions = {k: v for k, v in manifest["partitions"].items() if k not in {str(v) for v in values}}
+    if values:
+        folder = f"data-{uuid.uuid4().hex[:16]}"
+        rows.withColumn(PART, F.col(partition_col).cast("string")).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{table}/{folder}")
+        written = [name.split("=", 1)[1] for name in fs.list_names(spark, f"{table}/{folder}") if name.startswith(f"{PART}=")]
+        partitions |= dict.fromkeys(written, folder)
+    fs.commit_text(spark, f"{table}/_commits", json.dumps({"schema": rows.schema.jsonValue(), "partitions": partitions}))
+
+
 def merge_into_partitions(
     spark: SparkSession, table: str, batch: DataFrame, partition_col: str, keys: Sequence[str]
 ) -> list:
-    """Merge ``batch`` into the table at ``table``, partitioned by ``partition_col``, one row per ``keys``.
+    """Merge ``batch`` into ``table``, one row per ``keys``; returns the values of the partitions it touches.
 
-    Returns the partition values that were rewritten.
+    Partition values are dates or numbers and never NULL.
     """
     values = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not values:
-        return []
-    merged = batch
-    if fs.exists(spark, table):
-        old = spark.read.schema(batch.schema).parquet(table).where(F.col(partition_col).isin(values))
-        merged = old.unionByName(batch)
-    merged = merged.dropDuplicates(list(keys)).checkpoint()
-    (
-        merged.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table)
-    )
+    old = read_partitions(spark, table, values)
+    if values or old is None:
+        merged = batch if old is None else old.unionByName(batch)
+        replace_partitions(spark, table, merged.dropDuplicates(list(keys)), partition_col, values)
     return values
