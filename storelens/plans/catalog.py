@@ -25,6 +25,7 @@ JOBS = {
     "redacted_channel_audit": channels.redacted_channel_audit,
     "session_channel_attribution": channels.session_channel_attribution,
     "channel_landing_matrix": channels.channel_landing_matrix,
+    "channel_landing_lift": channels.channel_landing_lift,
     "closed_funnel": funnels.closed_funnel,
     "unordered_funnel": funnels.unordered_funnel,
     "first_visit_funnel": funnels.first_visit_funnel,

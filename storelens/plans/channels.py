@@ -3,7 +3,7 @@ and session-scoped channel attribution."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.ordering import ORDER
@@ -106,3 +106,30 @@ def channel_landing_matrix(
         "view_cnt",
         rounded_ratio(F.col("view_cnt"), F.col("session_cnt"), 3).alias("conversion_rate"),
     )
+
+
+def channel_landing_lift(spark: SparkSession, data_dir: str, own_hosts=(OWN_HOST,)) -> DataFrame:
+    """How each channel's view_item rate on a landing type compares with that landing type over all channels.
+
+    ``z`` holds the channel against all other channels of the landing type; it is NULL where
+    there are none, or where all or no sessions reach a product view.
+    """
+    cells = channel_landing_matrix(spark, data_dir, own_hosts=own_hosts)
+    sessions, views = F.col("session_cnt").cast("double"), F.col("view_cnt").cast("double")
+    landing = Window.partitionBy("landing_type")
+    cells = cells.withColumn("_all", F.sum(sessions).over(landing)).withColumn("_viewed", F.sum(views).over(landing))
+    rate, mean, others = views / sessions, F.col("_viewed") / F.col("_all"), F.col("_all") - sessions
+    error = F.sqrt(mean * (1 - mean) * (1 / sessions + F.try_divide(F.lit(1.0), others)))
+    return cells.select(
+        "trim_source",
+        "source",
+        "medium",
+        "landing_type",
+        F.col("session_cnt").alias("sessions"),
+        F.col("view_cnt").alias("view_sessions"),
+        rate.alias("view_rate"),
+        mean.alias("landing_rate"),
+        (rate - mean).alias("diff"),
+        F.try_divide(rate - mean, mean).alias("lift"),
+        F.try_divide(rate - F.try_divide(F.col("_viewed") - views, others), error).alias("z"),
+    )
