@@ -24,9 +24,11 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,12 +37,15 @@ from storelens.llm.text import slices, table
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 250_000
 #: States of compiled words that are kept between batches.
 ROOM = 1_000_000
 FILTER_BITS = 20
 #: Odd multipliers that spread a number over its high bits.
 MIX, MIX_AGAIN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+START = np.uint64(0x9E3779B97F4A7C15)
+#: What a text's random numbers are drawn for; added to the number of the draw.
+ASIDE, TOP, TURN, REST, ONWARD = (n << 40 for n in range(1, 6))
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -50,17 +55,19 @@ class Vocabulary:
 
     ``prefixes`` are the sorted hashes of everything that a piece begins with; ``prefix_ids`` and
     ``prefix_weights`` belong to those that are pieces themselves, and are -1 and 0 for the others.
+    ``nearest`` has the place of the first hash with given leading bits, or -1, and at most ``crowd`` share them.
     """
 
     ids: dict[str, int]
     weights: dict[str, float]
     byte_ids: np.ndarray
-    texts: list[bytes]
+    texts: pa.BinaryArray
     longest: int
     prefixes: np.ndarray
     prefix_ids: np.ndarray
     prefix_weights: np.ndarray
-    present: np.ndarray
+    nearest: np.ndarray
+    crowd: int
 
 
 def _extend(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -69,13 +76,7 @@ def _extend(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return key ^ (key >> np.uint64(29))
 
 
-def _hash(text: str) -> int:
-    key = np.zeros(1, np.uint64)
-    for c in text:
-        key = _extend(key, np.array([ord(c)], np.uint64))
-    return int(key[0])
-
-
+@lru_cache(maxsize=1)
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a model's pieces. Unigram models bring log probabilities; merge ranks of BPE models are weighted by 1 / rank."""
     model = SentencePieceProcessor(model_file=model_file)
@@ -94,20 +95,32 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     for value, i in bytes_.items():
         texts[i] = bytes([value])
     ids = {names[i]: i for i in usual}
-    hashes = {_hash(part): part for part in {name[:n] for name in ids for n in range(1, len(name) + 1)}}
-    prefixes = np.array(sorted(hashes), np.uint64)
-    present = np.zeros(1 << FILTER_BITS, bool)
-    present[prefixes >> np.uint64(64 - FILTER_BITS)] = True
+    pieces, own = np.array(list(ids)), np.array(list(ids.values()), np.int32)
+    lengths = np.char.str_len(pieces)
+    codes = pieces.view(np.uint32).reshape(len(pieces), -1).astype(np.uint64)
+    key, whole, parts = np.zeros(len(pieces), np.uint64), np.zeros(len(pieces), np.uint64), []
+    for n in range(codes.shape[1]):
+        key = _extend(key, codes[:, n])
+        whole = np.where(lengths == n + 1, key, whole)
+        parts.append(key[lengths > n])
+    prefixes = np.unique(np.concatenate(parts))
+    at = np.searchsorted(prefixes, whole)
+    prefix_ids, prefix_weights = np.full(len(prefixes), -1, np.int32), np.zeros(len(prefixes))
+    prefix_ids[at], prefix_weights[at] = own, [weights[name] for name in ids]
+    heads, first, counts = np.unique(prefixes >> np.uint64(64 - FILTER_BITS), return_index=True, return_counts=True)
+    nearest = np.full(1 << FILTER_BITS, -1, np.int32)
+    nearest[heads] = first
     return Vocabulary(
         ids,
         weights,
         np.array([bytes_[b] for b in range(256)], np.int32),
-        texts,
-        max(map(len, weights)),
+        pa.array(texts, pa.binary()),
+        codes.shape[1],
         prefixes,
-        np.array([ids.get(hashes[int(h)], -1) for h in prefixes], np.int32),
-        np.array([weights.get(hashes[int(h)], 0.0) for h in prefixes]),
-        present,
+        prefix_ids,
+        prefix_weights,
+        nearest,
+        int(counts.max()),
     )
 
 
@@ -138,6 +151,12 @@ class Lattices:
             self.size = now.stop
 
 
+@lru_cache(maxsize=1)
+def known_lattices(model_file: str) -> Lattices:
+    """The compiled words of this Python process, which its later tasks find again."""
+    return Lattices(load_vocabulary(model_file), ROOM)
+
+
 def states_of(words: list[str]) -> int:
     return sum(map(len, words)) + len(words) + 1
 
@@ -152,52 +171,61 @@ def compile_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     stops = np.cumsum(sizes + 1) - 1
     states = len(codes) - width
-    weights, piece = np.zeros((states, width), np.float32), np.full((states, width), -1, np.int32)
     ends = np.zeros(states, bool)
     ends[stops] = True
+    # States at the same distance from their word's end lie side by side, those of longer words first.
+    order = np.argsort(-sizes, kind="stable")
+    longer = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(int(sizes.max(initial=0)) + 1))
+    block = np.cumsum(longer) - longer
+    row = np.empty(states, np.int64)
+    for back, count in enumerate(longer.tolist()):
+        row[stops[order[:count]] - back] = np.arange(block[back], block[back] + count)
+    columns, piece = np.zeros((width, states)), np.full((states, width), -1, np.int32)
     at = np.flatnonzero(~ends)
     key = np.zeros(len(at), np.uint64)
     for n in range(width):
         key = _extend(key, codes[at + n])
-        some = vocabulary.present[key >> np.uint64(64 - FILTER_BITS)] & ~ends[np.minimum(at + n, states - 1)]
-        at, key = at[some], key[some]
-        slot = np.minimum(np.searchsorted(vocabulary.prefixes, key), len(vocabulary.prefixes) - 1)
-        same = vocabulary.prefixes[slot] == key
+        slot = vocabulary.nearest[key >> np.uint64(64 - FILTER_BITS)]
+        some = np.flatnonzero((slot >= 0) & ~ends[np.minimum(at + n, states - 1)])
+        at, key, slot = at[some], key[some], slot[some]
+        for _ in range(vocabulary.crowd - 1):
+            slot = np.minimum(slot + (vocabulary.prefixes[slot] < key), len(vocabulary.prefixes) - 1)
+        same = np.flatnonzero(vocabulary.prefixes[slot] == key)
         at, key, slot = at[same], key[same], slot[same]
-        weights[at, n] = vocabulary.prefix_weights[slot]
+        columns[n, row[at]] = vocabulary.prefix_weights[slot]
         piece[at, n] = vocabulary.prefix_ids[slot]
-    spelled = np.flatnonzero((weights[:, 0] == 0) & ~ends)
-    weights[spelled, 0] = 1e-6
+    spelled = np.flatnonzero((columns[0, row] == 0) & ~ends)
+    columns[0, row[spelled]] = 1e-6
     piece[spelled, 0] = -1 - codes[spelled].astype(np.int64)
-    ahead = np.zeros(states + width)
-    ahead[stops] = 1.0
-    order = np.argsort(-sizes, kind="stable")
-    longer = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(1, int(sizes.max(initial=0)) + 1))
-    steps = np.arange(1, width + 1)
-    for back, count in enumerate(longer.tolist(), 1):
-        now = stops[order[:count]] - back
+    ahead = np.ones(states)
+    steps, span = np.arange(1, width + 1), np.arange(len(words))
+    for back, count in enumerate(longer[1:].tolist(), 1):
+        now = slice(block[back], block[back] + count)
         reach = steps[: min(width, back)]
-        flow = weights[now[:, None], reach - 1] * ahead[now[:, None] + reach]
-        total = flow.sum(axis=1)
-        weights[now[:, None], reach - 1] = flow / total[:, None]
+        flow = columns[: len(reach), now] * ahead[block[back - reach][:, None] + span[:count]]
+        total = flow.sum(axis=0)
+        columns[: len(reach), now] = flow / total
         ahead[now] = total
-        if len(low := now[total < 1e-100]):
-            ahead[low[:, None] + np.append(0, reach)] *= 1e100
+        if total.min() < 1e-100:
+            low = np.flatnonzero(total < 1e-100)
+            ahead[block[back - np.append(0, reach)][:, None] + low] *= 1e100
+    weights = columns.T.astype(np.float32, order="C")[row]
     likely = weights.argmax(axis=1)
     rest = weights.copy()
     rest[np.arange(states), likely] = 0.0
     return stops - sizes, ends, weights, piece, likely, rest.sum(axis=1)
 
 
-def _uniform(*keys: np.ndarray | int) -> np.ndarray:
-    """Numbers in (0, 1) from a hash of integer keys (the finalizer of SplitMix64, once per key)."""
-    x = np.uint64(0x9E3779B97F4A7C15)
-    with np.errstate(over="ignore"):
-        for key in keys:
-            x = (x ^ np.asarray(key).astype(np.uint64)) * MIX
-            x = (x ^ (x >> np.uint64(27))) * MIX_AGAIN
-            x = x ^ (x >> np.uint64(31))
-    return ((x >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
+def _mix(seed: np.ndarray | np.uint64, key: np.ndarray | int) -> np.ndarray:
+    """A new seed from a seed and integer keys (the finalizer of SplitMix64)."""
+    x = (seed ^ np.atleast_1d(np.asarray(key)).astype(np.uint64)) * MIX
+    x = (x ^ (x >> np.uint64(27))) * MIX_AGAIN
+    return x ^ (x >> np.uint64(31))
+
+
+def _uniform(seed: np.ndarray, key: np.ndarray | int) -> np.ndarray:
+    """Numbers in (0, 1) from seeds and keys."""
+    return ((_mix(seed, key) >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
 
 
 def _truncated(place: np.ndarray, top: np.ndarray | float, uniform: np.ndarray) -> np.ndarray:
@@ -212,15 +240,15 @@ def choose(chance: np.ndarray, uniform: np.ndarray) -> np.ndarray:
     return np.minimum((sums <= (uniform * sums[:, -1])[:, None]).sum(axis=1), chance.shape[1] - 1)
 
 
-def walk(lattices: Lattices, states: np.ndarray, keys: np.ndarray, places: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sample a path through the lattice of every word: all edges in order, and the number of edges of each word.
+def walk(lattices: Lattices, states: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sample a path through the lattice of every word, by its seed: all edges in order, and the number of edges of each word.
 
     An edge is numbered by its cell in ``Lattices.chance``.
     """
     width = lattices.chance.shape[1]
     active, current, found = np.arange(len(states)), states, []
     while len(active):
-        uniform = _uniform(keys[active], places[active], len(found), draw)
+        uniform = _uniform(seeds, len(found))
         pick, others = lattices.likely[current], lattices.others[current]
         rare = np.flatnonzero(uniform < others)
         if len(rare):
@@ -230,7 +258,7 @@ def walk(lattices: Lattices, states: np.ndarray, keys: np.ndarray, places: np.nd
         found.append((active, current * width + pick))
         current = current + pick + 1
         going = ~lattices.ends[current]
-        active, current = active[going], current[going]
+        active, current, seeds = active[going], current[going], seeds[going]
     lengths = np.zeros(len(states), np.int64)
     for words, _ in found:
         lengths[words] += 1
@@ -243,22 +271,22 @@ def walk(lattices: Lattices, states: np.ndarray, keys: np.ndarray, places: np.nd
 
 @dataclass
 class Path:
-    """A segmentation: its edges, where its words end among them, and the bounds of what branches off."""
+    """A segmentation: its edges, where its words end among them, their log probabilities, and the bounds of what branches off."""
 
     edges: np.ndarray
     word_ends: np.ndarray
-    log_prob: float
+    logs: np.ndarray
     bounds: np.ndarray
     used: dict[int, set[int]]
 
 
 def branch_bounds(
-    lattices: Lattices, edges: np.ndarray, sizes: np.ndarray, keys: np.ndarray, tops: np.ndarray, draw: int
+    lattices: Lattices, edges: np.ndarray, sizes: np.ndarray, seeds: np.ndarray, tops: np.ndarray, passed: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of every edge, and the largest perturbed value of all that turns aside there.
 
-    Several texts' paths may lie one after the other: ``sizes`` are their numbers of edges, ``keys``
-    and ``tops`` their random keys and their own perturbed values.
+    Several texts' paths may lie one after the other: ``sizes`` are their numbers of edges, ``seeds``
+    and ``tops`` their random seeds and their own perturbed values. ``passed`` is the log probability of what comes before.
     """
     width = lattices.chance.shape[1]
     state, taken = np.divmod(edges, width)
@@ -271,30 +299,24 @@ def branch_bounds(
     open_ = np.flatnonzero(aside > 0.0)
     text = np.repeat(np.arange(len(sizes)), sizes)[open_]
     start = starts[text]
-    place = before[open_] - before[start] + np.log(aside[open_])
+    place = passed + before[open_] - before[start] + np.log(aside[open_])
     bounds = np.full(len(edges), -np.inf)
-    bounds[open_] = _truncated(place, tops[text], _uniform(keys[text], open_ - start, draw, 1 << 40))
+    bounds[open_] = _truncated(place, tops[text], _uniform(seeds[text], open_ - start))
     return logs, bounds
 
 
-def top_values(keys: np.ndarray) -> np.ndarray:
+def top_values(seeds: np.ndarray) -> np.ndarray:
     """The largest perturbed value over all segmentations of each text, a standard Gumbel variable."""
-    return -np.log(-np.log(_uniform(keys, 0, 0, 1 << 41)))
+    return -np.log(-np.log(_uniform(seeds, TOP)))
 
 
-def sample_text(lattices: Lattices, first: Path, draws: list[tuple[np.ndarray, np.ndarray]], key: int) -> tuple[list[Path], float]:
+def sample_text(lattices: Lattices, first: Path, draws: list[tuple[np.ndarray, np.ndarray]], seed: np.ndarray) -> tuple[list[Path], float]:
     """Up to ``len(draws)`` different segmentations of one text, best perturbed value first, and the largest open bound.
 
     ``draws`` are independent samples of the whole text as (edges, edges per word), the first of them in
     ``first``; a new path takes over the next one behind the word in which it branches off.
     """
-    chances, width = lattices.chance.ravel(), lattices.chance.shape[1]
-
-    def begin(edges: np.ndarray, lengths: np.ndarray, top: float, since: int, draw: int) -> Path:
-        logs, bounds = branch_bounds(lattices, edges, np.array([len(edges)]), np.array([key]), np.array([top]), draw)
-        bounds[:since] = -np.inf
-        return Path(edges, np.cumsum(lengths), float(logs.sum()), bounds, {})
-
+    width = lattices.chance.shape[1]
     paths = [first]
     for draw in range(1, len(draws) + 1):
         tops = [float(p.bounds.max(initial=-np.inf)) for p in paths]
@@ -307,22 +329,36 @@ def sample_text(lattices: Lattices, first: Path, draws: list[tuple[np.ndarray, n
         used = path.used.setdefault(at, {taken})
         left = lattices.chance[state].copy()
         left[list(used)] = 0.0
-        pick = int(choose(left[None], _uniform(key, [at], draw, 1 << 42))[0])
+        pick = int(choose(left[None], _uniform(_mix(seed, TURN + draw), at))[0])
         used.add(pick)
         left[pick] = 0.0
         rest = left.sum()
-        before = float(np.log(chances[path.edges[:at]]).sum())
-        path.bounds[at] = _truncated(np.array(before + math.log(rest)), top, _uniform(key, at, draw, 1 << 43)) if rest > 0 else -np.inf
-        middle, state = [state * width + pick], state + pick + 1
+        before = float(path.logs[:at].sum())
+        path.bounds[at] = _truncated(np.array(before + math.log(rest)), top, _uniform(_mix(seed, REST + draw), at))[0] if rest > 0 else -np.inf
+        middle, state, onward = [state * width + pick], state + pick + 1, _mix(_mix(seed, ONWARD + draw), at)
         while not lattices.ends[state]:
-            pick = int(choose(lattices.chance[state][None], _uniform(key, [at], len(middle), draw))[0])
+            pick = int(choose(lattices.chance[state][None], _uniform(onward, len(middle)))[0])
             middle.append(state * width + pick)
             state += pick + 1
         word = int(np.searchsorted(path.word_ends, at, "right"))
         start = int(path.word_ends[word - 1]) if word else 0
         fresh, lengths = draws[draw]
         counts = np.concatenate([np.diff(path.word_ends[:word], prepend=0), [at - start + len(middle)], lengths[word + 1 :]])
-        paths.append(begin(np.concatenate([path.edges[:at], middle, fresh[int(lengths[: word + 1].sum()) :]]), counts, top, at + 1, draw))
+        # Up to the branch the edges are those of the other path, which keeps their bounds.
+        tail = np.concatenate([middle, fresh[int(lengths[: word + 1].sum()) :]])
+        turn, _ = branch_bounds(lattices, tail[:1], np.array([1]), seed, np.array([top]))
+        logs, bounds = branch_bounds(
+            lattices, tail[1:], np.array([len(tail) - 1]), _mix(seed, ASIDE + draw), np.array([top]), before + float(turn[0])
+        )
+        paths.append(
+            Path(
+                np.concatenate([path.edges[:at], tail]),
+                np.cumsum(counts),
+                np.concatenate([path.logs[:at], turn, logs]),
+                np.concatenate([np.full(at + 1, -np.inf), bounds]),
+                {},
+            )
+        )
     return paths, -np.inf
 
 
@@ -342,24 +378,25 @@ def sample_texts(keys: list[int], texts: list[str], lattices: Lattices, samples:
     states = np.array(list(map(lattices.words.__getitem__, words)), np.int64)
     sizes = np.array(counts, np.int64)
     ends = np.cumsum(sizes)
-    owner = np.repeat(np.array(keys, np.int64), sizes)
+    seeds = _mix(START, np.array(keys, np.int64))
     places = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+    word_seeds = _mix(np.repeat(seeds, sizes), places)
     drawn = []
     for draw in range(samples):
-        edges, lengths = walk(lattices, states, owner, places, draw)
+        edges, lengths = walk(lattices, states, _mix(word_seeds, draw))
         drawn.append((edges, lengths, np.concatenate([[0], np.cumsum(lengths)])))
     edges, lengths, offsets = drawn[0]
     bounds_at = offsets[np.append(0, ends)]
-    seeds = np.array(keys, np.int64)
-    logs, bounds = branch_bounds(lattices, edges, np.diff(bounds_at), seeds, top_values(seeds), 0)
+    logs, bounds = branch_bounds(lattices, edges, np.diff(bounds_at), _mix(seeds, ASIDE), top_values(seeds))
     out, pieces = [], lattices.piece.ravel()
-    for i, (key, end, size) in enumerate(zip(keys, ends.tolist(), counts)):
+    for i, (end, size) in enumerate(zip(ends.tolist(), counts)):
         own = slice(bounds_at[i], bounds_at[i + 1])
-        first = Path(edges[own], np.cumsum(lengths[end - size : end]), float(logs[own].sum()), bounds[own], {})
+        first = Path(edges[own], np.cumsum(lengths[end - size : end]), logs[own], bounds[own], {})
         draws = [(e[o[end - size] : o[end]], n[end - size : end]) for e, n, o in drawn]
-        paths, bound = sample_text(lattices, first, draws, key)
+        paths, bound = sample_text(lattices, first, draws, seeds[i : i + 1])
+        scores = [float(p.logs.sum()) for p in paths]
         out.append(
-            [(_spell(pieces[p.edges], vocabulary), p.log_prob, float(-np.expm1(-np.exp(min(p.log_prob - bound, 700.0))))) for p in paths]
+            [(_spell(pieces[p.edges], vocabulary), x, float(-np.expm1(-np.exp(min(x - bound, 700.0))))) for p, x in zip(paths, scores)]
         )
     return out
 
@@ -372,10 +409,11 @@ def _spell(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return np.concatenate(parts).astype(np.int32)
 
 
-def decode(ids: list[int], vocabulary: Vocabulary) -> str:
+def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of a segmentation. A literal U+2581 reads back as a space, as it does in every SentencePiece model."""
-    texts = vocabulary.texts
-    return b"".join([texts[i] for i in ids]).decode("utf-8", "replace")[1:]
+    parts = vocabulary.texts.take(pa.array(ids, pa.int32()))
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(parts)], pa.int32()), parts), b"")
+    return joined[0].as_py().decode("utf-8", "replace")[1:]
 
 
 def encode_samples(docs: DataFrame, model_file: str, samples: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -392,8 +430,8 @@ def encode_samples(docs: DataFrame, model_file: str, samples: int = 2, id_col: s
     names = ["doc_id", "sample", "pieces", "n_pieces", "log_prob", "inclusion", "restored"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(model_file)
-        lattices = Lattices(vocabulary, ROOM)
+        lattices = known_lattices(model_file)
+        vocabulary = lattices.vocabulary
         for batch in batches:
             keys = batch.column(1).to_pylist()
             texts = [t or "" for t in batch.column(2).to_pylist()]
@@ -403,7 +441,7 @@ def encode_samples(docs: DataFrame, model_file: str, samples: int = 2, id_col: s
                 row, number, ids, log_prob, inclusion = zip(*flat)
                 sizes = np.array([len(x) for x in ids], np.int32)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                restored = [decode(x.tolist(), vocabulary) == texts[i].replace(SPACE, " ") for i, x in zip(row, ids)]
+                restored = [decode(x, vocabulary) == texts[i].replace(SPACE, " ") for i, x in zip(row, ids)]
                 columns = [
                     batch.column(0).take(pa.array(row)),
                     pa.array(number, pa.int32()),
