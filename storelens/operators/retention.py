@@ -66,17 +66,19 @@ def anchored_retention(starts: DataFrame, end) -> DataFrame:
     every user's period ends by ``end``.
     """
     end_d = as_date(end)
-    days = starts.select(USER, SESSION, "local_date").distinct()
-    anchors = days.groupBy(USER).agg(F.min("local_date").alias("anchor"))
-    tagged = days.join(anchors, USER).withColumn(
-        "period", F.floor(F.datediff("local_date", "anchor") / 7).cast("long")
-    )
-    user_periods = tagged.groupBy(USER, "anchor", "period").agg(F.count_distinct(SESSION).alias("sessions"))
+    # Sessions that start on the same dates are counted together, so that even the busiest browser has
+    # few rows when its dates are compared with its first one.
+    days = starts.groupBy(USER, SESSION).agg(F.array_sort(F.collect_set("local_date")).alias("dates"))
+    days = days.groupBy(USER, "dates").agg(F.count(F.lit(1)).alias("sessions"))
+    days = days.withColumn("anchor", F.min(F.col("dates")[0]).over(Window.partitionBy(USER)))
+    periods = F.array_distinct(F.transform("dates", lambda d: F.floor(F.datediff(d, F.col("anchor")) / 7).cast("long")))
+    user_periods = days.select(USER, "anchor", "sessions", F.explode(periods).alias("period"))
+    user_periods = user_periods.groupBy(USER, "anchor", "period").agg(F.sum("sessions").alias("sessions"))
     user_periods = user_periods.withColumn("cohort", monday_of(F.col("anchor")))
     cells = user_periods.groupBy("cohort", "period").agg(
         F.count(F.lit(1)).alias("retained_users"), F.sum("sessions").alias("sessions")
     )
-    bounds = anchors.withColumn("cohort", monday_of(F.col("anchor"))).groupBy("cohort").agg(
+    bounds = user_periods.where(F.col("period") == 0).groupBy("cohort").agg(
         F.count(F.lit(1)).alias("cohort_users"),
         F.min("anchor").alias("first_anchor"),
         F.max("anchor").alias("last_anchor"),

@@ -13,6 +13,7 @@ from storelens.plans import (
     kpis,
     models,
     navigation,
+    products,
     profiles,
     retention,
     sessions,
@@ -93,4 +94,7 @@ JOBS = {
     "purchase_propensity_model": models.purchase_propensity_model,
     "return_visit_model": models.return_visit_model,
     "session_path_clusters": models.session_path_clusters,
+    "listing_position_report": products.listing_position_report,
+    "price_effect_report": products.price_effect_report,
+    "product_recommendations": products.product_recommendations,
 }
