@@ -84,6 +84,7 @@ JOBS = {
     "approx_top_landing_paths": traffic.approx_top_landing_paths,
     "search_term_conversion": traffic.search_term_conversion,
     "session_keys_from_markers": traffic.session_keys_from_markers,
+    "automated_traffic_detection": traffic.automated_traffic_detection,
     "user_profile_latest": profiles.user_profile_latest,
     "user_profile_history": profiles.user_profile_history,
     "audience_membership_daily": profiles.audience_membership_daily,

@@ -11,6 +11,7 @@ from storelens.functions.localtime import iso_weekday, local_date, local_ts
 from storelens.functions.ordering import ORDER
 from storelens.functions.rates import ratio
 from storelens.functions.urls import search_term_key
+from storelens.operators.automation import automated_browsers
 from storelens.operators.events import SESSION_KEYS
 from storelens.operators.running import running_count
 from storelens.plans import common
@@ -78,6 +79,11 @@ def approx_top_landing_paths(spark: SparkSession, data_dir: str, min_share: floa
     )
 
 
+def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browsers driven by monitors or crawlers, whose HOME-only sessions distort landing and navigation figures."""
+    return automated_browsers(common.pages(spark, data_dir))
+
+
 def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized site search term: searches, searching sessions and sessions with a
     product view after their first search for the term."""
