@@ -27,6 +27,7 @@ JOBS = {
     "session_channel_attribution": channels.session_channel_attribution,
     "channel_landing_matrix": channels.channel_landing_matrix,
     "channel_landing_lift": channels.channel_landing_lift,
+    "multi_touch_attribution": channels.multi_touch_attribution,
     "closed_funnel": funnels.closed_funnel,
     "unordered_funnel": funnels.unordered_funnel,
     "first_visit_funnel": funnels.first_visit_funnel,

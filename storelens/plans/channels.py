@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storelens.functions.ordering import ORDER
 from storelens.functions.urls import OWN_HOST
 from storelens.functions.rates import rounded_ratio
+from storelens.operators.attribution import removal_effects
 from storelens.operators.channels import (
     channel_counts,
     conversion_report,
@@ -18,6 +19,8 @@ from storelens.operators.channels import (
     relabel_self_referral,
 )
 from storelens.plans import common
+from storelens.plans.commerce import purchase_transactions
+from storelens.storage import RoundTables
 
 VIEW_STEPS = ("session_start", "view_item")
 
@@ -133,3 +136,36 @@ def channel_landing_lift(spark: SparkSession, data_dir: str, own_hosts=(OWN_HOST
         F.try_divide(rate - mean, mean).alias("lift"),
         F.try_divide(rate - F.try_divide(F.col("_viewed") - views, others), error).alias("z"),
     )
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's revenue shared among all channels of the sessions that lead to a sale, by their removal effects.
+
+    A session's channel is that of its first event with a ``source`` parameter value, else ('(direct)', '(none)').
+    """
+    tables = RoundTables(spark, "multi-touch-attribution")
+    tagged = F.min(F.when(F.col("param_source").isNotNull(), F.struct(F.col(ORDER), F.col("param_source"), F.col("param_medium"))))
+    s = common.sessions(
+        spark, data_dir, steps=None, first_attrs=(), extra={"_tag": tagged, "sale": F.max(F.col("event_name") == F.lit("purchase"))}
+    )
+    has_tag = F.col("_tag").isNotNull()
+    named = F.struct(
+        F.when(has_tag, F.col("_tag.param_source")).otherwise(F.lit("(direct)")).alias("source"),
+        F.when(has_tag, F.col("_tag.param_medium")).otherwise(F.lit("(none)")).alias("medium"),
+    )
+    # As text, a channel without a medium is an ordinary key of joins.
+    s = s.select("user_pseudo_id", "ga_session_id", F.col("session_start_ts").alias("started"), F.to_json(named).alias("channel"), "sale")
+    effects = tables.keep_fixed(removal_effects(tables.keep_fixed(s, "sessions"), tables), "effects")
+    total = effects.agg(F.sum("removal_effect")).first()[0]
+    revenue = purchase_transactions(spark, data_dir).agg(F.sum("revenue_usd")).first()[0] or 0.0
+    share = F.col("removal_effect") / F.lit(total).cast("double")
+    channel = F.from_json("channel", "source string, medium string")
+    return effects.select(
+        channel["source"].alias("source"),
+        channel["medium"].alias("medium"),
+        "sessions",
+        "sale_sessions",
+        "removal_effect",
+        share.alias("credit_share"),
+        (share * F.lit(revenue)).alias("revenue_usd"),
+    )
