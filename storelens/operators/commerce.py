@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.ordering import ORDER
 from storelens.functions.rates import ratio
 
 NOT_SET = "(not set)"
@@ -120,3 +121,23 @@ def category_performance(items: DataFrame) -> DataFrame:
         F.sum("item_revenue_usd").alias("item_revenue_usd"),
     )
     return out.withColumn("view_to_cart_rate", ratio("cart_adds", "views"))
+
+
+def open_carts(shopping: DataFrame, row_id: str) -> DataFrame:
+    """Per browser and item, what was added to the cart after the browser's last purchase.
+
+    ``shopping`` has distinct ``add_to_cart`` and ``purchase`` rows with their order. A purchase that a
+    browser sends again under the same transaction id counts at its earliest row only.
+    """
+    purchase = F.when(valid_transaction(), F.struct(F.col("transaction_id"), F.lit(None).cast("string").alias("row")))
+    purchase = purchase.otherwise(F.struct(F.lit(None).cast("string").alias("transaction_id"), F.col(row_id).alias("row")))
+    bought = shopping.where(F.col("event_name") == F.lit("purchase")).groupBy("user_pseudo_id", purchase.alias("purchase"))
+    last = bought.agg(F.min(ORDER).alias("at")).groupBy("user_pseudo_id").agg(F.max("at").alias("last"))
+    added = shopping.where(F.col("event_name") == F.lit("add_to_cart")).join(last, "user_pseudo_id", "left")
+    added = added.where(F.col("last").isNull() | (F.col(ORDER) > F.col("last")))
+    entries = added.select("user_pseudo_id", F.col(f"{ORDER}.ts").alias("at"), F.explode("items").alias("item"))
+    return entries.groupBy("user_pseudo_id", F.col("item.item_id").alias("item_id")).agg(
+        F.sum("item.quantity").cast("long").alias("quantity"),
+        F.sum(F.col("item.price_in_usd") * F.col("item.quantity")).alias("value_usd"),
+        F.max("at").alias("added_at"),
+    )

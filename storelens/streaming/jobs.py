@@ -16,6 +16,8 @@ watermark: they merge into the partition they belong to.
   the hourly counts of every day that a batch touches.
 * ``stream_revenue_per_hour``: purchase rows by transaction bucket; each transaction's
   earliest row decides its hour and revenue.
+* ``stream_open_carts``: cart and purchase rows by browser bucket, each browser's latest
+  customer id, and the open carts of every bucket that a batch touches.
 
 A job works off the files that wait and returns, or keeps running when ``every`` names a
 processing interval such as ``"1 minute"``; it then returns the running query.
@@ -28,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.localtime import local_date
-from storelens.functions.ordering import ORDER
-from storelens.operators.commerce import earliest_row_key, valid_transaction
+from storelens.functions.ordering import ORDER, event_order
+from storelens.operators.commerce import earliest_row_key, open_carts, valid_transaction
 from storelens.operators.events import SESSION_KEYS, session_events
 from storelens.operators.funnel import funnel_table
 from storelens.operators.sessions import DEFAULT_STEPS, summarize_sessions
@@ -182,5 +184,42 @@ def revenue_per_hour_result(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_open_carts(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``<root>/carts`` current: what each browser has put in the cart and not bought since.
+
+    Rows before a purchase stay stored, because an earlier copy of that purchase may still arrive and reopen the cart.
+    """
+
+    def latest(users: DataFrame) -> DataFrame:
+        return users.groupBy("bucket", "user_pseudo_id").agg(F.min("seen").alias("seen"))
+
+    def sink(batch: DataFrame, _epoch: int) -> None:
+        rows = row_fingerprint(batch).where(F.col("user_pseudo_id").isNotNull()).withColumn("bucket", _bucket("user_pseudo_id"))
+        shopping = rows.where(F.col("event_name").isin("add_to_cart", "purchase")).select(
+            "bucket", "user_pseudo_id", "event_name", event_order().alias(ORDER), "ecommerce.transaction_id", "items", ROW_ID
+        )
+        # The smallest of these is the latest event's customer, and the smallest id among equal times.
+        seen = F.struct((-F.unix_micros("event_timestamp")).alias("back"), F.col("user_id"))
+        users = rows.where(F.col("user_id").isNotNull()).select("bucket", "user_pseudo_id", seen.alias("seen"))
+        touched = merge_into_partitions(spark, f"{root}/shopping", shopping, "bucket", [ROW_ID])
+        touched += merge_into_partitions(spark, f"{root}/users", users, "bucket", ["user_pseudo_id"], latest)
+        touched = sorted(set(touched))
+        carts = open_carts(read_partitions(spark, f"{root}/shopping", touched), ROW_ID).join(
+            read_partitions(spark, f"{root}/users", touched).select("user_pseudo_id", F.col("seen.user_id").alias("user_id")),
+            "user_pseudo_id",
+            "left",
+        )
+        replace_partitions(spark, f"{root}/carts", carts.withColumn("bucket", _bucket("user_pseudo_id")), "bucket", touched)
+
+    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
+
+
+def open_carts_result(spark: SparkSession, root: str) -> DataFrame:
+    """The open carts after the batches so far."""
+    return read_partitions(spark, f"{root}/carts").drop("bucket")
+
+
 def ingested_events(spark: SparkSession, root: str) -> DataFrame:
     return read_partitions(spark, f"{root}/events").select(*FLAT_COLUMNS)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,15 +100,21 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partiti
 
 
 def merge_into_partitions(
-    spark: SparkSession, table: str, batch: DataFrame, partition_col: str, keys: Sequence[str]
+    spark: SparkSession,
+    table: str,
+    batch: DataFrame,
+    partition_col: str,
+    keys: Sequence[str],
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list:
     """Merge ``batch`` into ``table``, one row per ``keys``; returns the values of the partitions it touches.
 
-    Partition values are dates or numbers and never NULL.
+    Rows with equal keys are copies, unless ``choose`` reduces old and new rows to one per key. Partition values are dates or numbers and never NULL.
     """
     values = [r[0] for r in batch.select(partition_col).distinct().collect()]
     old = read_partitions(spark, table, values)
     if values or old is None:
         merged = batch if old is None else old.unionByName(batch)
-        replace_partitions(spark, table, merged.dropDuplicates(list(keys)), partition_col, values)
+        merged = choose(merged) if choose else merged.dropDuplicates(list(keys))
+        replace_partitions(spark, table, merged, partition_col, values)
     return values
