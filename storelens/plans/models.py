@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,18 +30,16 @@ PROPENSITY_CATEGORIES = ("landing_type", "device_category", "operating_system",
 
 
 def _classifier(categories, numeric=()) -> Pipeline:
-    idx = StringIndexer(inputCols=list(categories), outputCols=[f"{c}_i" for c in categories], handleInvalid="keep")
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in categories], outputCols=[f"{c}_v" for c in categories],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in categories] + list(numeric), outputCol="features")
+    """Logistic regression on hashed features: no vocabulary of channels is gathered, and new channels need no rule."""
+    hashed = FeatureHasher(inputCols=[*categories, *numeric], outputCol="features", numFeatures=1 << 14)
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[idx, enc, vec, lr])
+    return Pipeline(stages=[hashed, lr])
 
 
 def _feature_table(spark: SparkSession, features: DataFrame, job: str) -> DataFrame:
     """Write the features once under the shared folder and read them back.
 
-    Fitting passes over its input once per indexer fit and once per optimizer iteration,
+    Fitting passes over its input once per optimizer iteration,
     and scoring passes again; reading a written table keeps those passes from rebuilding
     sessions from the raw export each time, and a lost executor re-reads one file split.
     """
@@ -92,18 +90,12 @@ def return_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, steps=("session_start",), typed_landing=True, first_attrs=("device_category", "source", "medium"),
         extra={"_gsn": first_number, "_cart": F.max(F.col("event_name") == F.lit("add_to_cart"))},
     ).where(F.col("reached_1"))
-    s = s.withColumn("start", F.col("_reach_1.ts")).withColumn("_at", F.struct("start", "ga_session_id"))
-    # The session table is read three times below, so it is built from the raw events once.
-    s = _feature_table(spark, s, "return_visit_sessions")
-    # The first started session and the next start per browser come from min aggregations
-    # (combined map-side) and joins against one row per browser, which adaptive execution
-    # splits when one browser holds a large share of all sessions; no per-browser window
-    # gathers a busy browser's sessions into one task.
-    firsts = s.groupBy("user_pseudo_id").agg(F.min("_at").alias("_first"))
-    s = s.join(firsts, "user_pseudo_id")
-    later = s.where(F.col("_at") > F.col("_first")).groupBy("user_pseudo_id").agg(F.min("start").alias("_next"))
-    first = s.where((F.col("_at") == F.col("_first")) & (F.col("_gsn.ga_session_number") == 1))
-    first = first.join(later, "user_pseudo_id", "left")
+    # Only the first two started sessions of a browser matter. The rank limit is applied before
+    # the shuffle too, so a browser with a large share of all sessions sends two rows per task.
+    in_order = Window.partitionBy("user_pseudo_id").orderBy("start", "ga_session_id")
+    s = s.withColumn("start", F.col("_reach_1.ts")).withColumn("_place", F.row_number().over(in_order)).where(F.col("_place") <= 2)
+    s = s.withColumn("_next", F.lead("start").over(in_order))
+    first = s.where((F.col("_place") == 1) & (F.col("_gsn.ga_session_number") == 1))
     within = (F.unix_micros("_next") - F.unix_micros("start")) <= F.lit(7 * 86_400 * 1_000_000)
     paths = session_paths(common.pages(spark, data_dir))
     joined = first.join(paths.select("user_pseudo_id", "ga_session_id", "depth", "reached_product"),

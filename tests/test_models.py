@@ -44,6 +44,11 @@ def test_return_visit_labels_match_brute_force(spark, export):
     assert got == want
 
 
+def test_busy_browsers_are_cut_to_two_sessions_before_the_shuffle(spark, sf0001):
+    plan = return_visit_features(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_propensity_scores_held_out_sessions(spark, sf001):
     model_dir = os.path.join(tempfile.mkdtemp(prefix="propensity-"), "model")
     scored = purchase_propensity_model(spark, sf001, model_dir=model_dir)
@@ -61,7 +66,8 @@ def test_propensity_scores_held_out_sessions(spark, sf001):
         auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y").evaluate(
             scored.withColumn("y", F.col("label").cast("double"))
         )
-        assert auc > 0.5
+        assert auc > 0.55
+        assert sum(r["score"] for r in rows) == pytest.approx(sum(r["label"] for r in rows), rel=0.25)
 
 
 def test_clusters_cover_every_session_with_pages(spark, sf001):
