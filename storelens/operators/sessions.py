@@ -115,10 +115,8 @@ def step_presence(events: DataFrame, steps: Sequence[str], keys: Sequence[str] =
 def first_visits(sessions: DataFrame, user: str = "user_pseudo_id", session: str = "ga_session_id") -> DataFrame:
     """Each user's first started session: earliest first session_start, ties to the smaller session id.
 
-    A per-user ``min`` (partial aggregation, so a browser with very many sessions is not a
-    hot spot) followed by a semi join back to the sessions.
+    The rank limit is applied before the shuffle too, so a browser with very many sessions is not a hot spot.
     """
+    in_order = Window.partitionBy(user).orderBy(F.col("_reach_1.ts"), session)
     started = sessions.where(F.col("reached_1"))
-    firsts = started.groupBy(user).agg(F.min(F.struct(F.col("_reach_1.ts").alias("ts"), F.col(session))).alias("_fv"))
-    keys = firsts.select(F.col(user), F.col(f"_fv.{session}").alias(session))
-    return started.join(keys, [user, session], "left_semi")
+    return started.withColumn("_place", F.row_number().over(in_order)).where(F.col("_place") == 1).drop("_place")
