@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators.graphs import absorption, connected_identities, pagerank
 from storelens.plans import common
 from storelens.sources.export import read_table
+from storelens.storage import RoundTables
 
 
 def cross_device_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +25,13 @@ def cross_device_identity_stitching(spark: SparkSession, data_dir: str) -> DataF
 
 def path_page_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """PageRank of normalized page paths over observed page-to-page moves, with in-move counts."""
-    pages = common.pages(spark, data_dir)
-    moves = pages.where(F.col("next_path").isNotNull()).groupBy(
-        F.col("page_path").alias("src"), F.col("next_path").alias("dst")
-    ).agg(F.count(F.lit(1)).alias("w"))
-    nodes = pages.select(F.col("page_path").alias("node"))
+    # Written once, so that nodes, moves and in-moves don't each rebuild the page table from raw events.
+    onward = common.pages(spark, data_dir).groupBy(F.col("page_path").alias("src"), F.col("next_path").alias("dst")).agg(
+        F.count(F.lit(1)).alias("w")
+    )
+    onward = RoundTables(spark, "page-moves").keep_fixed(onward, "moves")
+    moves = onward.where(F.col("dst").isNotNull())
+    nodes = onward.select(F.col("src").alias("node"))
     ranks = pagerank(moves, nodes, damping=damping)
     inbound = moves.groupBy(F.col("dst").alias("node")).agg(F.sum("w").alias("in_moves"))
     out = ranks.join(inbound, "node", "left")
