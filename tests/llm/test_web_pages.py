@@ -61,3 +61,30 @@ def test_wrapper_of_pages_without_semantic_markup(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, wrapper string")
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in html_text.extract_text(pages).collect()}
     assert found == {i: (f"Story {i}\n\nMore {i}", 15) for i in range(4)} | {9: ("", 0)}
+
+
+def _texts(spark, bodies):
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", _page(i, body)) for i, body in enumerate(bodies)], "page_id long, url string, html string")
+    return [r["text"].split("\n\n") for r in html_text.extract_text(pages).orderBy("page_id").collect()]
+
+
+def _words(number, count=60):
+    return " ".join(f"w{number * 1000 + i}" for i in range(count))
+
+
+def test_sections_that_some_pages_lack_are_kept(spark):
+    """A short first page, or a first and last page that differ in one element, say nothing about the other pages."""
+    parts = [[_words(i), f"Title {i}", _words(i + 50), f"Quote {i}"] for i in range(5)]
+    whole = "<article><section class=intro><p>{}</p></section><h2>{}</h2><section class=more><p>{}</p></section><blockquote>{}</blockquote></article>"
+    short = "<article><section class=intro><p>{}</p></section></article>"
+    assert _texts(spark, [short.format(parts[0][0])] + [whole.format(*p) for p in parts[1:]]) == [parts[0][:1], *parts[1:]]
+    parts[4][:3] = parts[0][:3]
+    assert _texts(spark, [whole.format(*p) for p in parts]) == parts
+
+
+def test_repeated_text_is_template_only_among_different_articles(spark):
+    page = "<div class=text><h1>{}</h1><p>Printed on paper</p><p>{}</p></div>"
+    assert _texts(spark, [page.format(f"Title {i}", _words(i)) for i in range(4)]) == [[f"Title {i}", _words(i)] for i in range(4)]
+    copies = [["Title", "Printed on paper", f"{_words(1)} {i}"] for i in range(4)]
+    assert _texts(spark, [page.format(a, c) for a, _, c in copies]) == copies
+    assert _texts(spark, [page.format("Title", _words(i)) for i in range(2)]) == [["Title", "Printed on paper", _words(i)] for i in range(2)]
