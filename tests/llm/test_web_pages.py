@@ -54,6 +54,17 @@ def test_article_text():
     assert html_text.Page("").content(None) == "" and html_text.Page("3 < 4 &amp; <b>5").content(None) == "3 < 4 & 5"
 
 
+def test_titles_in_names_formulas_and_closed_pictures_keep_their_text():
+    article = (
+        "<article><svg class='i' /><h2 id='related-work'>Related work</h2><section id='social-history'><p>History</p></section>"
+        "<section id=comments><p>Syntax</p></section><div class='notice-period'>Period</div><pre>x <span class='comment'># y</span></pre>"
+        "<p>So <math><mi>a</mi><mspace/><mo>=</mo><mn>1</mn><annotation>a=1</annotation></math> holds<math/>.</p><title-bar>Bar</title-bar>"
+        "<div class='share-buttons'>Share</div><div id='comments'>Hi</div><svg><text>no</text></svg><p>End</p></article>"
+    )
+    text = "Related work\n\nHistory\n\nSyntax\n\nPeriod\n\nx # y\n\nSo a=1 holds.\n\nBar\n\nEnd"
+    assert html_text.Page(_page(1, article)).content(None) == text
+
+
 def test_wrapper_of_pages_without_semantic_markup(spark):
     """Constant text beside the varying slot belongs to the template."""
     body = "<div class=page><div class=top>Always the same</div><div class=text><p>Story {0}</p><p>More {0}</p></div></div>"
