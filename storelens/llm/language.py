@@ -20,10 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.text import bucket_of, sample_by_hash, slices, table
+from storelens.llm.text import bucket_of, slices, table
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
@@ -168,12 +168,18 @@ def train(texts: list[str], labels: list[str], sequences: int = 4000, length: in
     return model
 
 
-def fit(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_rows: int = 3000, most_chars: int = 20_000) -> Model:
-    """Train on at most ``most_rows`` labelled rows of at most ``most_chars`` characters, which bounds what the driver holds."""
-    usable = rows.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.char_length(text_col) <= most_chars))
-    chosen = sample_by_hash(usable.select(F.col(id_col).alias("doc_id")), "doc_id", most_rows).distinct()
-    labelled = usable.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = sorted(labelled.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "lang").distinct().limit(2 * most_rows).collect())
+def fit(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_rows: int = 750, most_chars: int = 20_000) -> Model:
+    """Train on at most ``most_rows`` labelled texts of every language, chosen by a hash of their id.
+
+    Each language has a share of its own, so that rare ones are learned however large the input is. Of longer
+    texts the first ``most_chars`` characters are used. Both bound what the driver holds of a language.
+    """
+    labelled = rows.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(id_col).cast("string").alias("id"), F.substring(text_col, 1, most_chars).alias("text")
+    )
+    draw = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "key")
+    chosen = labelled.select("lang", "key", "id").withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= most_rows).select("lang", "key").distinct()
+    sample = sorted(labelled.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "text").distinct().collect())
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 

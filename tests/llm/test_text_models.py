@@ -98,6 +98,13 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {tuple(r)[1:] for r in language.identify(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_rare_languages_are_learned(spark):
+    """One language has few rows among many, another only long texts."""
+    rows = [(i, f"the cat and the dog {i}", "en") for i in range(4000)] + [(5000 + i, "der hund und die katze", "de") for i in range(2)]
+    docs = spark.createDataFrame([*rows, (6000, "le chat et le chien " * 2000, "fr"), (6001, "12", "xx")], "doc_id long, text string, lang string")
+    assert language.fit(docs).languages == ["de", "en", "fr"]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     found = quality.document_quality(spark, sf001)
