@@ -16,6 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.params import string_param
+
+# At one instant these events come first, in this order; others follow by name.
+FIRST_AT_AN_INSTANT = ("session_start", "view_item", "add_to_cart", "purchase")
+
 
 def running_count(
     df: DataFrame,
@@ -42,3 +47,22 @@ def running_count(
     return joined.withColumn(out, (F.col("_offset") + F.sum("_mark").over(within)).cast("long")).drop(
         "_bucket", "_mark", "_offset"
     )
+
+
+def event_sequence(raw: DataFrame, first: Sequence[str] = FIRST_AT_AN_INSTANT, bucket_seconds: int = 3600) -> DataFrame:
+    """``event_seq``: the place of every distinct event among its browser's, from 1 and without gaps.
+
+    For logs without a sequence column. Events of the same instant are ordered by the place of their name in
+    ``first``, then by name and by ``page_location`` (NULL last); events equal in all of these take successive
+    numbers. Rows without a browser id are left out. How the rows are stored makes no difference.
+    """
+    rows = raw.where(F.col("user_pseudo_id").isNotNull()).dropDuplicates()
+    rows = rows.select("user_pseudo_id", "event_timestamp", "event_name", string_param("page_location").alias("page_location"))
+    place = F.array_position(F.array(*map(F.lit, first)), F.col("event_name"))
+    order = [
+        F.col("event_timestamp").asc(),
+        F.when(place > 0, place).otherwise(len(first) + 1).asc(),
+        F.col("event_name").asc(),
+        F.col("page_location").asc_nulls_last(),
+    ]
+    return running_count(rows, "user_pseudo_id", "event_timestamp", order, F.lit(True), "event_seq", bucket_seconds)

@@ -93,6 +93,7 @@ JOBS = {
     "path_page_rank": graphs.path_page_rank,
     "page_type_absorption": graphs.page_type_absorption,
     "ingest_daily_export": ingest.ingest_daily_export,
+    "event_order_without_index": ingest.event_order_without_index,
     "purchase_propensity_model": models.purchase_propensity_model,
     "return_visit_model": models.return_visit_model,
     "session_path_clusters": models.session_path_clusters,

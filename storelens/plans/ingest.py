@@ -16,14 +16,19 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens import fs
+from storelens.functions.localtime import ANALYSIS_END, ANALYSIS_START, STORE_TZ, local_date
+from storelens.functions.params import int_param
+from storelens.operators.running import event_sequence
 from storelens.plans import common
 from storelens.plans.audits import event_quality_audit
-from storelens.sources.export import read_path
+from storelens.sources.daily_tables import read_daily_tables
+from storelens.sources.export import check_files, read_path, table_path
 from storelens.streaming.merge import FLAT_COLUMNS, ROW_ID, merge_into_partitions, read_partitions, split_export
 
 
 def ingest_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat events: one row per distinct raw row that has both ids, with its local date."""
+    check_files(spark, [table_path(data_dir, "ga_events")], "ga_events")
     raw = common.ga_events(spark, data_dir).dropDuplicates()
     good, _ = split_export(raw)
     return good.select(*FLAT_COLUMNS)
@@ -36,6 +41,7 @@ def write_daily_export(spark: SparkSession, data_dir: str, output: str) -> dict:
     raw rows lacking an id and their reason, and the quality audit beside the events.
     Overwrites, so a rerun over the same input leaves the same tables.
     """
+    check_files(spark, [table_path(data_dir, "ga_events")], "ga_events")
     raw = common.ga_events(spark, data_dir).dropDuplicates()
     good, bad = split_export(raw)
     good.select(*FLAT_COLUMNS).write.mode("overwrite").partitionBy("local_date").parquet(f"{output}/events")
@@ -62,7 +68,9 @@ def refresh_daily_export(spark: SparkSession, landing: str, root: str) -> list[s
     shards = [s for s in fs.list_names(spark, landing) if not s.startswith((".", "_")) and s not in done]
     if not shards:
         return []
-    raw = read_path(spark, [f"{landing}/{s}" for s in shards], "ga_events")
+    paths = [f"{landing}/{s}" for s in shards]
+    check_files(spark, paths, "ga_events")
+    raw = read_path(spark, paths, "ga_events", validate=False)
     good, bad = split_export(raw)
     merge_into_partitions(spark, f"{root}/events", good, "local_date", [ROW_ID])
     merge_into_partitions(spark, f"{root}/_quarantine", bad, "shard_date", [ROW_ID])
@@ -77,3 +85,19 @@ def refreshed_events(spark: SparkSession, root: str) -> DataFrame:
 
 def refreshed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_partitions(spark, f"{root}/_quarantine").drop(ROW_ID)
+
+
+def period_events(spark: SparkSession, folder: str, first=ANALYSIS_START, last=ANALYSIS_END, tz: str = STORE_TZ) -> DataFrame:
+    """The events of a range of local days from the family of daily tables in ``folder``, as one log.
+
+    Repeated rows and rows without ids stay; ``ga_session_id`` is NULL where the event has none.
+    """
+    return read_daily_tables(spark, folder, first, last, tz).select(
+        "event_date", local_date("event_timestamp", tz).alias("local_date"), "event_timestamp", "event_name", "user_pseudo_id",
+        int_param("ga_session_id").alias("ga_session_id"), "batch_page_id", "batch_event_index",
+    )
+
+
+def event_order_without_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every browser's distinct events numbered from 1, in an order that needs no sequence column."""
+    return event_sequence(common.ga_events(spark, data_dir))

@@ -9,6 +9,9 @@ plans never depend on inference.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -109,6 +112,26 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, paths: Sequence[str], table: str, at_once: int = 16) -> None:
+    """Raise SchemaMismatch unless every file below ``paths`` has the declared schema of ``table``.
+
+    Reading several files together would fill a column that one of them lacks with NULL. Only footers are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "[!_.]*").load(list(paths)).select("path")
+
+    def problem(path: str) -> str | None:
+        try:
+            check_schema(spark.read.parquet(path).schema, EXPORT_SCHEMAS[table], path)
+        except SchemaMismatch as e:
+            return str(e)
+        return None
+
+    with ThreadPoolExecutor(at_once) as pool:
+        problems = [p for p in pool.map(problem, sorted(r["path"] for r in files.collect())) if p]
+    if problems:
+        raise SchemaMismatch("\n".join(problems))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, validate: bool = True) -> DataFrame:
     """Read one export table with its declared schema."""
     path = table_path(data_dir, table)
