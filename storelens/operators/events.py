@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.localtime import ANALYSIS_END, ANALYSIS_START, STORE_TZ, in_local_days, local_date
 from storelens.functions.params import int_param, string_param
-from storelens.functions.ordering import ORDER, event_order
+from storelens.functions.ordering import ORDER, SLICE, event_order, time_slice
 
 SESSION_KEYS = ("user_pseudo_id", "ga_session_id")
 _SID = "_ga_session_id"
@@ -56,6 +56,7 @@ def flat_columns(tz: str = STORE_TZ) -> dict[str, Column]:
         "item_quantity": F.col("ecommerce.total_item_quantity"),
         "items": F.col("items"),
         ORDER: event_order(),
+        SLICE: time_slice(),
     }
 
 
@@ -74,7 +75,7 @@ def session_events(
     optionally keeps only some event names; it is a plain column predicate, so it and the
     time bounds are pushed into the Parquet scan. Filters run before the distinct, which
     is equivalent because they are row predicates. With ``distinct`` the rows are hash
-    partitioned by session, which the distinct and the per-session windows share.
+    partitioned by session and time slice, which the distinct and the windows per slice share.
     """
     df = raw
     if names is not None:
@@ -84,14 +85,15 @@ def session_events(
     df = df.withColumn(_SID, int_param("ga_session_id"))
     df = df.where(F.col("user_pseudo_id").isNotNull() & F.col(_SID).isNotNull())
     if distinct:
-        # The session id is a function of the row, so adding it leaves the distinct exact. Hash
-        # partitioning by (browser, session id) satisfies the distinct's clustering on all
-        # columns and, after the projection renames it, the per-session windows downstream:
-        # the raw rows are shuffled once, not by all columns and then again by session.
-        df = df.repartition("user_pseudo_id", _SID).dropDuplicates()
+        # The session id and the slice are functions of the row, so adding them leaves the distinct exact. Hash
+        # partitioning by them satisfies the distinct's clustering on all columns and, after the projection
+        # renames them, the windows per session and slice downstream: the raw rows are shuffled once.
+        df = df.withColumn(SLICE, time_slice()).repartition("user_pseudo_id", _SID, SLICE).dropDuplicates()
     cols = flat_columns(tz)
     cols["ga_session_id"] = F.col(_SID)
-    wanted = list(cols) if columns is None else list(dict.fromkeys([*SESSION_KEYS, *columns, ORDER]))
+    if distinct:
+        cols[SLICE] = F.col(SLICE)
+    wanted = list(cols) if columns is None else list(dict.fromkeys([*SESSION_KEYS, *columns, ORDER, SLICE]))
     return df.select(*[cols[c].alias(c) for c in wanted])
 
 

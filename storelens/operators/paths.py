@@ -2,9 +2,10 @@
 
 A page is a ``page_view`` event with a page_location. ``page_sequence`` numbers the pages of
 a session in event order and adds the next page's type (``(exit)`` after the last), the
-landing type (type of page 1), the session depth and the opening path. All of that is one
-window over the session partition, so the page table costs one shuffle by session key;
-every navigation rollup below is a further aggregation of it. Consecutive repeats such as
+landing type (type of page 1), the session depth and the opening path. Pages are numbered per session and time
+slice; the first page of each slice, one row, tells the pages before it what comes next and those after it how
+many came before. Page views are shuffled once, and a session with a large share of them is spread over many tasks.
+Every navigation rollup below is a further aggregation of the page table. Consecutive repeats such as
 HOME then HOME are kept.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.ordering import ORDER
+from storelens.functions.ordering import ORDER, SLICE, time_slice
 from storelens.functions.rates import ratio
 from storelens.functions.urls import EXIT, normalize_path, page_type
 from storelens.operators.events import SESSION_KEYS
@@ -26,28 +27,54 @@ def page_sequence(events: DataFrame, keys=SESSION_KEYS, opening_length: int = OP
     """One row per page: keys, position, page_path, page_type, next_type, next_path, landing_type, depth, opening_path.
 
     ``opening_path`` (types of the first ``opening_length`` pages joined with ' > ') is
-    filled on position 1 only; it is a bounded frame of the same window, not a collected
-    session array.
+    filled on position 1 only.
     """
     pages = events.where((F.col("event_name") == F.lit("page_view")) & F.col("page_location").isNotNull())
     pages = pages.withColumn("page_path", normalize_path(F.col("page_location"))).withColumn(
         "page_type", page_type(F.col("page_path"))
     )
-    w = Window.partitionBy(*keys).orderBy(F.col(ORDER), F.col("page_location"))
+    if SLICE not in pages.columns:
+        pages = pages.withColumn(SLICE, time_slice())
+    w = Window.partitionBy(*keys, SLICE).orderBy(F.col(ORDER), F.col("page_location"))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opening = w.rowsBetween(Window.currentRow, opening_length - 1)
-    df = pages.select(
-        *[F.col(k) for k in keys],
-        F.row_number().over(w).cast("long").alias("position"),
-        F.col("page_path"),
-        F.col("page_type"),
-        F.coalesce(F.lead("page_type").over(w), F.lit(EXIT)).alias("next_type"),
-        F.lead("page_path").over(w).alias("next_path"),
-        F.first("page_type").over(whole).alias("landing_type"),
-        F.count(F.lit(1)).over(whole).alias("depth"),
-        F.array_join(F.collect_list("page_type").over(opening), PATH_SEPARATOR).alias("_opening"),
-    )
-    return df.withColumn("opening_path", F.when(F.col("position") == 1, F.col("_opening"))).drop("_opening")
+    numbered = pages.select(
+        *keys,
+        SLICE,
+        F.row_number().over(w).alias("_place"),
+        "page_path",
+        "page_type",
+        F.lead("page_type").over(w).alias("_next_type"),
+        F.lead("page_path").over(w).alias("_next_path"),
+        F.count(F.lit(1)).over(whole).alias("_pages"),
+        F.collect_list("page_type").over(opening).alias("_opening"),
+    )
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    before = slices.rowsBetween(Window.unboundedPreceding, -1)
+    session = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    onward = F.flatten(F.collect_list("_opening").over(slices.rowsBetween(Window.currentRow, opening_length - 1)))
+    heads = numbered.where(F.col("_place") == 1).select(
+        *keys,
+        SLICE,
+        F.coalesce(F.sum("_pages").over(before), F.lit(0)).alias("_before"),
+        F.lead("page_type").over(slices).alias("_then_type"),
+        F.lead("page_path").over(slices).alias("_then_path"),
+        F.first("page_type").over(session).alias("landing_type"),
+        F.sum("_pages").over(session).alias("depth"),
+        F.array_join(F.slice(onward, 1, opening_length), PATH_SEPARATOR).alias("_first_types"),
+    )
+    position = (F.col("_before") + F.col("_place")).cast("long")
+    return numbered.join(heads, [*keys, SLICE]).select(
+        *keys,
+        position.alias("position"),
+        "page_path",
+        "page_type",
+        F.coalesce("_next_type", "_then_type", F.lit(EXIT)).alias("next_type"),
+        F.coalesce("_next_path", "_then_path").alias("next_path"),
+        "landing_type",
+        "depth",
+        F.when(position == 1, F.col("_first_types")).alias("opening_path"),
+    )
 
 
 def exploration_depth(pages: DataFrame) -> DataFrame:

@@ -1,46 +1,55 @@
 """Sessions: one row per (user_pseudo_id, ga_session_id) with times, flags and first-event attributes.
 
-Everything per session is one shuffle by the session key. Ordered funnel progress needs
-the event order inside the session, so it is computed with a chain of partition-wide
-window aggregates that share that one exchange and one sort; the per-session rollup
-that follows is a sort aggregate on the already-sorted partitions (no second shuffle).
-Attributes "of the first event" are ``min(struct(order, ...))``, which is deterministic
-even when two events tie on the order key.
+Ordered funnel progress needs the order of events. It is worked out per session and time slice: a table says,
+for each number of steps that a session may have reached before the slice, which further steps it reaches in
+it and when. The tables of a session are then applied one after the other. Events are shuffled once, by session
+and slice, and one row per slice after that, so a session with a large share of all events is never one task.
+All other columns are minima, maxima and counts, which Spark sums up before each shuffle. Attributes "of the
+first event" are ``min(struct(order, ...))``, which is deterministic even when two events tie on the order key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.localtime import STORE_TZ, local_date
-from storelens.functions.ordering import ORDER
+from storelens.functions.ordering import ORDER, SLICE, time_slice
 from storelens.operators.events import SESSION_KEYS
 
 DEFAULT_STEPS = ("session_start", "view_item", "add_to_cart", "purchase")
 FIRST_EVENT_ATTRS = ("source", "medium", "device_category", "operating_system", "country")
 
 
-def reach_steps(events: DataFrame, steps: Sequence[str], keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
-    """Add ``_reach_i``: the order key at which the session reached step i, on every event row.
+def _reached(start: int, step: int) -> str:
+    """Column of the order key at which ``step`` is reached in a slice by a session that comes with ``start`` steps."""
+    return f"_from_{start}_to_{step}"
+
+
+def _step_event(steps: Sequence[str], start: int, step: int) -> Column:
+    """The order key of an event that reaches ``step``, NULL on all others: the step's own event, later than the step before it."""
+    found = F.col("event_name") == F.lit(steps[step - 1])
+    if step - start > 1:
+        found = found & (F.col(ORDER) > F.col(_reached(start, step - 1)))
+    return F.when(found, F.col(ORDER))
+
+
+def _with_reached(events: DataFrame, steps: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Add the order keys of all steps but the last, which later steps are compared with. All windows share one sort."""
+    w = Window.partitionBy(*keys, SLICE)
+    for ahead in range(1, len(steps)):
+        starts = range(len(steps) - ahead)
+        events = events.withColumns({_reached(i, i + ahead): F.min(_step_event(steps, i, i + ahead)).over(w) for i in starts})
+    return events
 
-    Step 1 is reached at the first event named ``steps[0]``; step k at the first event
-    named ``steps[k-1]`` strictly later in order than the step k-1 event. So
-    ``start, cart, view, cart`` reaches the cart step with its second cart event.
-    """
-    w = Window.partitionBy(*keys)
-    df = events
-    prev = None
-    for i, step in enumerate(steps, 1):
-        cond = F.col("event_name") == F.lit(step)
-        if prev is not None:
-            cond = cond & (F.col(ORDER) > F.col(prev))
-        name = f"_reach_{i}"
-        df = df.withColumn(name, F.min(F.when(cond, F.col(ORDER))).over(w))
-        prev = name
-    return df
+
+def _progress_table(steps: Sequence[str]) -> Column:
+    """For every number of steps reached before a slice, the order keys of those reached in it."""
+    n = len(steps)
+    rows = [F.filter(F.array(*[F.col(_reached(i, k)) for k in range(i + 1, n + 1)]), lambda at: at.isNotNull()) for i in range(n)]
+    return F.array(*rows, F.filter(rows[0], lambda at: F.lit(False)))
 
 
 def summarize_sessions(
@@ -51,7 +60,7 @@ def summarize_sessions(
     keys: Sequence[str] = SESSION_KEYS,
     tz: str = STORE_TZ,
     landing: bool = True,
-    extra: dict[str, Column] | None = None,
+    extra: dict[str, tuple[Callable, Column]] | None = None,
 ) -> DataFrame:
     """One row per session of ``events`` (flat events from ``session_events``).
 
@@ -59,30 +68,43 @@ def summarize_sessions(
     latest event time); ``local_date`` of the start; ``event_count``; ``page_views``;
     ``landing_page`` (page_location of the first event in order carrying one, '' counts);
     the first event's ``first_attrs``; and with ``steps``: ``reached_i`` flags plus
-    ``_reach_i`` order keys (``_reach_i.ts`` is the time the step was reached);
-    ``extra`` adds named aggregate expressions of the caller.
+    ``_reach_i`` order keys (``_reach_i.ts`` is the time the step was reached).
+    ``extra`` adds columns by name, each the ``F.min`` or ``F.max`` of an expression over the events.
     Unused columns are pruned from the plan by the optimizer.
+
+    Step 1 is reached at the first event named ``steps[0]``; step k at the first event
+    named ``steps[k-1]`` strictly later in order than the step k-1 event. So
+    ``start, cart, view, cart`` reaches the cart step with its second cart event.
     """
-    ev = reach_steps(events, steps, keys) if steps else events
-    aggs: list[Column] = [
-        F.max(F.col("event_name") == F.lit("session_start")).alias("has_start"),
-        F.min("event_timestamp").alias("session_start_ts"),
-        F.max("event_timestamp").alias("session_end_ts"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if(F.col("event_name") == F.lit("page_view")).alias("page_views"),
-    ]
+    parts: dict[str, tuple[Callable, Column]] = {
+        "has_start": (F.max, F.col("event_name") == F.lit("session_start")),
+        "session_start_ts": (F.min, F.col("event_timestamp")),
+        "session_end_ts": (F.max, F.col("event_timestamp")),
+        "event_count": (F.sum, F.lit(1)),
+        "page_views": (F.sum, (F.col("event_name") == F.lit("page_view")).cast("int")),
+    }
     if landing:
-        aggs.append(
-            F.min(F.when(F.col("page_location").isNotNull(), F.struct(F.col(ORDER), F.col("page_location"))))
-            .alias("_landing")
-        )
+        parts["_landing"] = (F.min, F.when(F.col("page_location").isNotNull(), F.struct(F.col(ORDER), F.col("page_location"))))
     if first_attrs:
-        aggs.append(F.min(F.struct(F.col(ORDER), *[F.col(a) for a in first_attrs])).alias("_first"))
-    n = len(steps) if steps else 0
-    aggs += [F.max(f"_reach_{i}").alias(f"_reach_{i}") for i in range(1, n + 1)]
+        parts["_first"] = (F.min, F.struct(F.col(ORDER), *[F.col(a) for a in first_attrs]))
     extra = extra or {}
-    aggs += [agg.alias(name) for name, agg in extra.items()]
-    out = ev.groupBy(*keys).agg(*aggs)
+    parts |= extra
+    n = len(steps) if steps else 0
+    if n == 1:
+        parts["_reach_1"] = (F.min, _step_event(steps, 0, 1))
+    if n > 1:
+        if SLICE not in events.columns:
+            events = events.withColumn(SLICE, time_slice())
+        last = [F.min(_step_event(steps, i, n)).alias(_reached(i, n)) for i in range(n)]
+        known = [F.first(_reached(i, k)).alias(_reached(i, k)) for i in range(n) for k in range(i + 1, n)]
+        sliced = _with_reached(events, steps, keys).groupBy(*keys, SLICE).agg(*[f(x).alias(name) for name, (f, x) in parts.items()], *known, *last)
+        tables = F.array_sort(F.collect_list(F.struct(F.col(SLICE), _progress_table(steps).alias("table")))).alias("_tables")
+        out = sliced.groupBy(*keys).agg(*[f(name).alias(name) for name, (f, _) in parts.items()], tables)
+        none = F.filter(F.get(F.get("_tables", F.lit(0))["table"], F.lit(0)), lambda at: F.lit(False))
+        reached = F.aggregate("_tables", none, lambda done, part: F.concat(done, F.get(part["table"], F.size(done))))
+        out = out.withColumn("_reached", reached).withColumns({f"_reach_{i}": F.get("_reached", F.lit(i - 1)) for i in range(1, n + 1)})
+    else:
+        out = events.groupBy(*keys).agg(*[f(x).alias(name) for name, (f, x) in parts.items()])
     cols: list[Column] = [F.col(k) for k in keys] + [
         F.col("has_start"),
         F.col("session_start_ts"),

@@ -59,15 +59,13 @@ def session_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     """Channel from the session's own campaign parameters (first event carrying a ``source``
     parameter), falling back to ('(direct)', '(none)'); with view and purchase sessions and
     how often the browser's first-touch source differs."""
-    tagged = F.min(
-        F.when(F.col("has_param_source"), F.struct(F.col(ORDER), F.col("param_source"), F.col("param_medium")))
-    )
+    tagged = (F.min, F.when(F.col("has_param_source"), F.struct(F.col(ORDER), F.col("param_source"), F.col("param_medium"))))
     s = common.sessions(
         spark,
         data_dir,
         steps=VIEW_STEPS,
         first_attrs=("source",),
-        extra={"_tag": tagged, "_purchase": F.max(F.col("event_name") == F.lit("purchase"))},
+        extra={"_tag": tagged, "_purchase": (F.max, F.col("event_name") == F.lit("purchase"))},
     )
     s = s.where(F.col("reached_1"))
     has_tag = F.col("_tag").isNotNull()
@@ -144,9 +142,9 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     A session's channel is that of its first event with a ``source`` parameter value, else ('(direct)', '(none)').
     """
     tables = RoundTables(spark, "multi-touch-attribution")
-    tagged = F.min(F.when(F.col("param_source").isNotNull(), F.struct(F.col(ORDER), F.col("param_source"), F.col("param_medium"))))
+    tagged = (F.min, F.when(F.col("param_source").isNotNull(), F.struct(F.col(ORDER), F.col("param_source"), F.col("param_medium"))))
     s = common.sessions(
-        spark, data_dir, steps=None, first_attrs=(), extra={"_tag": tagged, "sale": F.max(F.col("event_name") == F.lit("purchase"))}
+        spark, data_dir, steps=None, first_attrs=(), extra={"_tag": tagged, "sale": (F.max, F.col("event_name") == F.lit("purchase"))}
     )
     has_tag = F.col("_tag").isNotNull()
     named = F.struct(

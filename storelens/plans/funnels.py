@@ -67,9 +67,7 @@ def _sessions_by_visitor_type(spark: SparkSession, data_dir: str, steps) -> Data
 
     The session number is the first non-NULL ``ga_session_number`` in event order.
     """
-    first_number = F.min(
-        F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number")))
-    )
+    first_number = (F.min, F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number"))))
     s = common.sessions(spark, data_dir, steps=steps, first_attrs=(), extra={"_gsn": first_number})
     n = F.col("_gsn.ga_session_number")
     kind = F.when(n.isNull(), F.lit("unknown")).when(n == 1, F.lit("new")).otherwise(F.lit("returning"))

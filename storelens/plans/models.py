@@ -50,11 +50,11 @@ def _feature_table(spark: SparkSession, features: DataFrame, job: str) -> DataFr
 
 def propensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Started sessions with what is known at landing, the purchase label and the start date."""
-    first_number = F.min(F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number"))))
+    first_number = (F.min, F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number"))))
     s = common.sessions(
         spark, data_dir, steps=("session_start",), typed_landing=True,
         first_attrs=("device_category", "operating_system", "source", "medium"),
-        extra={"_gsn": first_number, "_purchase": F.max(F.col("event_name") == F.lit("purchase"))},
+        extra={"_gsn": first_number, "_purchase": (F.max, F.col("event_name") == F.lit("purchase"))},
     ).where(F.col("reached_1"))
     start = F.col("_reach_1.ts")
     out = s.select(
@@ -85,10 +85,10 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str, model_dir: str
 def return_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-time browsers' first started session: behaviour features and whether the browser
     starts another session within seven days of it."""
-    first_number = F.min(F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number"))))
+    first_number = (F.min, F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number"))))
     s = common.sessions(
         spark, data_dir, steps=("session_start",), typed_landing=True, first_attrs=("device_category", "source", "medium"),
-        extra={"_gsn": first_number, "_cart": F.max(F.col("event_name") == F.lit("add_to_cart"))},
+        extra={"_gsn": first_number, "_cart": (F.max, F.col("event_name") == F.lit("add_to_cart"))},
     ).where(F.col("reached_1"))
     # Only the first two started sessions of a browser matter. The rank limit is applied before
     # the shuffle too, so a browser with a large share of all sessions sends two rows per task.

@@ -67,7 +67,7 @@ def landing_url_bounce_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = common.sessions(
         spark, data_dir, steps=None, first_attrs=(), typed_landing=True,
-        extra={"_viewed": F.max(F.col("event_name") == F.lit("view_item"))},
+        extra={"_viewed": (F.max, F.col("event_name") == F.lit("view_item"))},
     ).where(F.col("landing_page").isNotNull())
     depth = common.pages(spark, data_dir).where(F.col("position") == 1).select(
         "user_pseudo_id", "ga_session_id", "depth"

@@ -27,7 +27,7 @@ def export(request):
 
 
 def test_return_visit_labels_match_brute_force(spark, export):
-    first_number = F.min(F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number"))))
+    first_number = (F.min, F.when(F.col("ga_session_number").isNotNull(), F.struct(F.col(ORDER), F.col("ga_session_number"))))
     s = common.sessions(spark, export, steps=("session_start",), first_attrs=(), extra={"_gsn": first_number})
     s = s.where(F.col("reached_1")).select(
         "user_pseudo_id", "ga_session_id", F.col("_reach_1.ts").alias("start"), F.col("_gsn.ga_session_number").alias("n")

@@ -1,5 +1,7 @@
 """Plan checks: built-in expressions only, time bounds in the scan, one session shuffle per funnel."""
 
+import re
+
 from storelens.plans.catalog import JOBS
 
 
@@ -14,14 +16,21 @@ def test_no_python_evaluation_in_session_jobs(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_one_shuffle_by_session_for_the_funnel(spark, sf001):
+def _exchanges(spark, name, data_dir) -> list[str]:
+    """Shuffles of a job's plan from the scan up, without those that only repeat another."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = JOBS["closed_funnel"](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        plan = _plan(JOBS[name](spark, data_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    session_exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(user_pseudo_id" in ln]
-    assert len(session_exchanges) == 1, plan
+    return [re.sub(r"#\d+L?", "", ln[ln.index("Exchange ") :]) for ln in reversed(plan.splitlines()) if re.search(r"- Exchange (hash|Single)", ln)]
+
+
+def test_funnel_shuffles_events_once_by_session_and_slice(spark, sf001):
+    """What follows are one row per slice and one per task."""
+    by_slice, by_session, total = _exchanges(spark, "closed_funnel", sf001)
+    assert "hashpartitioning(user_pseudo_id, ga_session_id, _slice, " in by_slice
+    assert "hashpartitioning(user_pseudo_id, ga_session_id, 8" in by_session and "SinglePartition" in total
 
 
 def _formatted(spark, df) -> str:
@@ -40,12 +49,8 @@ def test_column_pruning_reaches_the_scan(spark, sf001):
     assert "items" not in schema and "ecommerce" not in schema and "geo" not in schema
 
 
-def test_copy_removal_shares_the_session_exchange(spark, sf001):
-    """The page table removes exact copies and numbers pages with one shuffle of the raw rows."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = _plan(JOBS["page_sequence"](spark, sf001))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    exchanges = [ln for ln in plan.splitlines() if "Exchange " in ln]
-    assert len(exchanges) == 1 and "hashpartitioning(user_pseudo_id" in exchanges[0], plan
+def test_copy_removal_shares_the_exchange_of_the_page_table(spark, sf001):
+    """The page table removes exact copies and numbers pages with one shuffle of the raw rows; the other holds one row per slice."""
+    exchanges = _exchanges(spark, "page_sequence", sf001)
+    assert sum("hashpartitioning(user_pseudo_id, _ga_session_id, _slice, " in e for e in exchanges) == 1
+    assert sum("hashpartitioning(user_pseudo_id, ga_session_id, 8" in e for e in exchanges) == 1 and len(exchanges) == 2
