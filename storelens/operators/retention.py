@@ -8,7 +8,9 @@ cells are filled from a small grid of cohorts and periods.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.localtime import as_date, monday_of
@@ -16,14 +18,16 @@ from storelens.functions.rates import ratio
 
 USER = "user_pseudo_id"
 SESSION = "ga_session_id"
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def _fill_grid(cells: DataFrame, cohorts: DataFrame) -> DataFrame:
+def _fill_grid(cells: DataFrame, cohorts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Left join observed cells onto every (cohort, period) of the grid, zero where absent."""
-    grid = cohorts.select("cohort", "cohort_users", F.explode(F.sequence(F.lit(0), F.col("last_period"))).alias("p"))
+    grid = cohorts.select(*by, "cohort", "cohort_users", F.explode(F.sequence(F.lit(0), F.col("last_period"))).alias("p"))
     grid = grid.withColumn("period", F.col("p").cast("long")).drop("p")
-    joined = grid.join(cells, ["cohort", "period"], "left")
+    joined = grid.join(cells, [*by, "cohort", "period"], "left")
     return joined.select(
+        *by,
         "cohort",
         "period",
         "cohort_users",
@@ -58,6 +62,45 @@ def weekly_retention(starts: DataFrame, end) -> DataFrame:
     return out.withColumn("is_complete", sunday <= F.lit(end_d))
 
 
+def active_days(starts: DataFrame) -> DataFrame:
+    """``user_pseudo_id, dates, sessions``: how many sessions of a browser start on exactly these dates, usually a single one.
+
+    Every kind of retention follows from this table. Sessions that start on the same dates are counted
+    together, so that even the busiest browser has few rows when they are compared with each other.
+    """
+    days = starts.groupBy(USER, SESSION).agg(F.array_sort(F.collect_set("local_date")).alias("dates"))
+    return days.groupBy(USER, "dates").agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def week_from(day: Column, first: Column) -> Column:
+    """The first day of the week that holds ``day``, for weeks that start on weekday ``first`` (0 is Monday)."""
+    return F.date_sub(day, (F.weekday(day) - first + 7) % 7)
+
+
+def retention_by_week_start(starts: DataFrame, end, week_starts: Sequence[str] = WEEKDAYS) -> DataFrame:
+    """``weekly_retention`` for weeks that begin on each of ``week_starts``, named in the first column."""
+    end_d = as_date(end)
+    firsts = F.array(*[F.struct(F.lit(name).alias("week_start"), F.lit(WEEKDAYS.index(name)).alias("first")) for name in week_starts])
+    days = active_days(starts).select(USER, "dates", "sessions", F.inline(firsts))
+    weeks = F.array_distinct(F.transform("dates", lambda d: week_from(d, F.col("first"))))
+    user_weeks = days.select("week_start", "first", USER, "sessions", F.explode(weeks).alias("week"))
+    user_weeks = user_weeks.groupBy("week_start", "first", USER, "week").agg(F.sum("sessions").alias("sessions"))
+    user_weeks = user_weeks.withColumn("cohort", F.min("week").over(Window.partitionBy(USER, "week_start")))
+    user_weeks = user_weeks.withColumn("period", (F.datediff("week", "cohort") / 7).cast("long"))
+    cells = user_weeks.groupBy("week_start", "first", "cohort", "period").agg(
+        F.count(F.lit(1)).alias("retained_users"), F.sum("sessions").alias("sessions")
+    )
+    cohorts = cells.where(F.col("period") == 0).select(
+        "week_start",
+        "cohort",
+        F.col("retained_users").alias("cohort_users"),
+        (F.datediff(week_from(F.lit(end_d), F.col("first")), F.col("cohort")) / 7).cast("int").alias("last_period"),
+    )
+    out = _fill_grid(cells.drop("first"), cohorts, ["week_start"])
+    last_day = F.date_add(F.col("cohort"), (F.col("period") * 7 + 6).cast("int"))
+    return out.withColumn("is_complete", last_day <= F.lit(end_d))
+
+
 def anchored_retention(starts: DataFrame, end) -> DataFrame:
     """Seven-day ranges from each user's first start date; cohorts are Monday weeks of that date.
 
@@ -66,11 +109,7 @@ def anchored_retention(starts: DataFrame, end) -> DataFrame:
     every user's period ends by ``end``.
     """
     end_d = as_date(end)
-    # Sessions that start on the same dates are counted together, so that even the busiest browser has
-    # few rows when its dates are compared with its first one.
-    days = starts.groupBy(USER, SESSION).agg(F.array_sort(F.collect_set("local_date")).alias("dates"))
-    days = days.groupBy(USER, "dates").agg(F.count(F.lit(1)).alias("sessions"))
-    days = days.withColumn("anchor", F.min(F.col("dates")[0]).over(Window.partitionBy(USER)))
+    days = active_days(starts).withColumn("anchor", F.min(F.col("dates")[0]).over(Window.partitionBy(USER)))
     periods = F.array_distinct(F.transform("dates", lambda d: F.floor(F.datediff(d, F.col("anchor")) / 7).cast("long")))
     user_periods = days.select(USER, "anchor", "sessions", F.explode(periods).alias("period"))
     user_periods = user_periods.groupBy(USER, "anchor", "period").agg(F.sum("sessions").alias("sessions"))

@@ -32,6 +32,7 @@ JOBS = {
     "unordered_funnel": funnels.unordered_funnel,
     "first_visit_funnel": funnels.first_visit_funnel,
     "funnel_by_segment": funnels.funnel_by_segment,
+    "view_drop_stratified_test": funnels.view_drop_stratified_test,
     "post_product_funnel": funnels.post_product_funnel,
     "funnel_bottleneck": funnels.funnel_bottleneck,
     "funnel_bottleneck_by_count": funnels.funnel_bottleneck_by_count,
@@ -59,10 +60,14 @@ JOBS = {
     "category_return": navigation.category_return,
     "page_transitions": navigation.page_transitions,
     "top_opening_paths": navigation.top_opening_paths,
+    "frequent_page_sequences": navigation.frequent_page_sequences,
+    "navigation_context_tree": navigation.navigation_context_tree,
     "kpi_category_to_product": navigation.kpi_category_to_product,
     "landing_url_bounce_report": navigation.landing_url_bounce_report,
     "weekly_range_retention": retention.weekly_range_retention,
     "retention_curve": retention.retention_curve,
+    "retention_by_week_start": retention.retention_by_week_start,
+    "return_survival_curve": retention.return_survival_curve,
     "first_visit_anchored_retention": retention.first_visit_anchored_retention,
     "kpi_view_item_rate_by_landing": kpis.kpi_view_item_rate_by_landing,
     "weekly_ui_kpi_scorecard": kpis.weekly_ui_kpi_scorecard,

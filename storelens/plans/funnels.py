@@ -11,6 +11,7 @@ from storelens.functions.ordering import ORDER
 from storelens.functions.rates import ratio
 from storelens.operators.funnel import bottleneck, funnel_by_grouping_sets, funnel_table, rebased_funnel
 from storelens.operators.sessions import DEFAULT_STEPS, first_visits, step_presence
+from storelens.operators.stratified import stratified_comparison
 from storelens.plans import common
 
 
@@ -31,11 +32,19 @@ def first_visit_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS)
     return funnel_table(first_visits(s), steps)
 
 
+SEGMENTS = {"channel": ("source", "medium"), "device": ("device_category",), "os": ("operating_system",)}
+
+
+def view_drop_stratified_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a channel, device or operating system reaches the product view more or less often than others when the other two are equal."""
+    s = common.sessions(spark, data_dir, steps=DEFAULT_STEPS[:2], first_attrs=[c for columns in SEGMENTS.values() for c in columns])
+    return stratified_comparison(s.where(F.col("reached_1")), SEGMENTS, F.col("reached_2"))
+
+
 def funnel_by_segment(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:
     """The funnel per channel, per device category and per operating system, in one aggregation."""
     s = common.sessions(spark, data_dir, steps=steps, first_attrs=("source", "medium", "device_category", "operating_system"))
-    dims = {"channel": ("source", "medium"), "device": ("device_category",), "os": ("operating_system",)}
-    return funnel_by_grouping_sets(s, dims, steps)
+    return funnel_by_grouping_sets(s, SEGMENTS, steps)
 
 
 def post_product_funnel(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS) -> DataFrame:

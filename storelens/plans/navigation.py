@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storelens.functions.rates import ratio
 from storelens.operators import paths as P
 from storelens.operators.landing import landing_distribution as _landing_distribution
+from storelens.operators.sequences import context_tree, frequent_sequences
 from storelens.plans import common
 from storelens.plans.sessions import landing_page_report
 
@@ -49,6 +50,16 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.page_transitions(common.pages(spark, data_dir))
 
 
+def frequent_page_sequences(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Sequences of page types that at least ``share`` of all sessions follow anywhere along their way."""
+    return frequent_sequences(common.pages(spark, data_dir), share)
+
+
+def navigation_context_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pages seen before the current one change what visitors do next."""
+    return context_tree(common.pages(spark, data_dir))
+
+
 def top_opening_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return P.top_opening_paths(common.pages(spark, data_dir), k=k)
 
