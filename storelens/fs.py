@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -26,50 +24,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def commit_text(spark: SparkSession, folder: str, text: str) -> int:
-    """Add a small file to ``folder`` under the next number and return that number.
-
-    The file is written in full under a temporary name and then renamed to a name that did not
-    exist. Nothing is replaced or deleted, so a stop at any moment leaves the latest commit whole.
-    """
-    number = latest_commit(spark, folder) + 1
-    jvm = spark.sparkContext._jvm
-    target, fs = _fs(spark, f"{folder}/{number:012d}")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{number:012d}-{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, target):
-        raise OSError(f"{target} was committed by another writer")
-    return number
-
-
-def latest_commit(spark: SparkSession, folder: str) -> int:
-    """The number of the latest commit in ``folder``, 0 without any."""
-    return max((int(name) for name in list_names(spark, folder) if name.isdigit()), default=0)
-
-
-def committed_text(spark: SparkSession, folder: str) -> str | None:
-    """What the latest commit in ``folder`` holds."""
-    number = latest_commit(spark, folder)
-    return read_text(spark, f"{folder}/{number:012d}") if number else None
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete ``path`` and everything under it; callers pass only folders they created in the same run."""
     p, fs = _fs(spark, path)

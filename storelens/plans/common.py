@@ -11,13 +11,17 @@ from storelens.operators.events import DEFAULT_WINDOW, session_events
 from storelens.operators.landing import with_landing_type
 from storelens.operators.paths import page_sequence
 from storelens.operators.sessions import DEFAULT_STEPS, FIRST_EVENT_ATTRS, summarize_sessions
-from storelens.sources.export import read_table
+from storelens.sources.export import GA_EVENTS, read_table
 
 
 def ga_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ga_events")
 
 
+def empty_events(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], GA_EVENTS)
+
+
 def events(
     spark: SparkSession,
     data_dir: str,

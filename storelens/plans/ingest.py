@@ -4,16 +4,16 @@
 exact repeated rows removed, rows lacking an id set aside with a reason, and the flat
 events written partitioned by their local date (a late shard's rows land in the
 partition of their own day). ``refresh_daily_export`` keeps the same table current as
-shards arrive: it records processed shards and rewrites only the local-date partitions
-that new rows touch, merging by a fingerprint of the raw row so that a shard delivered
-twice, or a run stopped and started again, leaves the table unchanged.
+shards arrive: it stores each shard's rows, then replaces only the local-date partitions that new rows
+touch by the distinct rows of all shards.
 """
 
 from __future__ import annotations
 
-import json
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens import fs
 from storelens.functions.localtime import ANALYSIS_END, ANALYSIS_START, STORE_TZ, local_date
@@ -23,7 +23,7 @@ from storelens.plans import common
 from storelens.plans.audits import event_quality_audit
 from storelens.sources.daily_tables import read_daily_tables
 from storelens.sources.export import check_files, read_path, table_path
-from storelens.streaming.merge import FLAT_COLUMNS, ROW_ID, merge_into_partitions, read_partitions, split_export
+from storelens.streaming.batches import FLAT_COLUMNS, ROW_ID, bad_events, good_events, read_batches, split_export, write_batch
 
 
 def ingest_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,41 +50,49 @@ def write_daily_export(spark: SparkSession, data_dir: str, output: str) -> dict:
     return {"events": f"{output}/events", "quarantine": f"{output}/_quarantine"}
 
 
-def _manifest(spark: SparkSession, root: str) -> list[str]:
-    text = fs.committed_text(spark, f"{root}/_shards")
-    return json.loads(text) if text else []
+def _processed(spark: SparkSession, root: str) -> set[str]:
+    """Names of the shards that earlier runs have finished."""
+    if not fs.exists(spark, f"{root}/processed"):
+        return set()
+    return {r["shard"] for r in spark.read.schema("shard string").parquet(f"{root}/processed").distinct().collect()}
 
 
 def refresh_daily_export(spark: SparkSession, landing: str, root: str) -> list[str]:
-    """Process the shards under ``landing`` not yet recorded in ``root``; returns the shards processed.
+    """Process the shards under ``landing`` that no earlier run has finished; returns their names.
 
-    Every entry directly under ``landing`` is one delivered shard. Events live in
-    ``<root>/events`` (partitioned by local_date) and rows lacking an id in
-    ``<root>/_quarantine`` (partitioned by shard date). The shard list is committed last, so
-    a run stopped at any moment is repeated in full, and merging the same rows again changes
-    nothing.
+    Every entry directly under ``landing`` is one delivered shard. Its rows are kept in ``<root>/arrived``. The flat events
+    lie in ``<root>/events`` by ``local_date`` and the rows lacking an id in ``<root>/quarantine`` by ``shard_date``; only
+    partitions that the new shards touch are written. Shards are recorded last, so a run stopped at any moment is repeated
+    in full, which writes the same rows again.
     """
-    done = set(_manifest(spark, root))
+    done = _processed(spark, root)
     shards = [s for s in fs.list_names(spark, landing) if not s.startswith((".", "_")) and s not in done]
     if not shards:
         return []
     paths = [f"{landing}/{s}" for s in shards]
     check_files(spark, paths, "ga_events")
-    raw = read_path(spark, paths, "ga_events", validate=False)
-    good, bad = split_export(raw)
-    merge_into_partitions(spark, f"{root}/events", good, "local_date", [ROW_ID])
-    merge_into_partitions(spark, f"{root}/_quarantine", bad, "shard_date", [ROW_ID])
-    fs.commit_text(spark, f"{root}/_shards", json.dumps(sorted(done | set(shards))))
+    raw, batch = read_path(spark, paths, "ga_events", validate=False), shards[0]
+    for table, rows, day in (("events", good_events, "local_date"), ("quarantine", bad_events, "shard_date")):
+        arrived = f"{root}/arrived/{table}"
+        write_batch(raw, arrived, batch, rows, by=day)
+        touched = [name.split("=", 1)[1] for name in fs.list_names(spark, f"{arrived}/batch={batch}") if name.startswith(f"{day}=")]
+        current = read_batches(spark, arrived, rows, F.col(day).isin([date.fromisoformat(d) for d in touched]))
+        current.hint("rebalance", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(f"{root}/{table}")
+    spark.createDataFrame([(s,) for s in shards], "shard string").coalesce(1).write.mode("append").parquet(f"{root}/processed")
     return shards
 
 
+def _current(spark: SparkSession, root: str, table: str, rows) -> DataFrame:
+    return spark.read.schema(rows(common.empty_events(spark)).schema).parquet(f"{root}/{table}")
+
+
 def refreshed_events(spark: SparkSession, root: str) -> DataFrame:
     """The current flat event table of a refreshed root, in the ingest columns."""
-    return read_partitions(spark, f"{root}/events").select(*FLAT_COLUMNS)
+    return _current(spark, root, "events", good_events).select(*FLAT_COLUMNS)
 
 
 def refreshed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitions(spark, f"{root}/_quarantine").drop(ROW_ID)
+    return _current(spark, root, "quarantine", bad_events).drop(ROW_ID)
 
 
 def period_events(spark: SparkSession, folder: str, first=ANALYSIS_START, last=ANALYSIS_END, tz: str = STORE_TZ) -> DataFrame:

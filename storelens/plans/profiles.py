@@ -1,30 +1,17 @@
-"""Browser profile jobs over the daily user snapshots, and the merge that keeps them current.
+"""Browser profile jobs over the daily user snapshots, and a store that keeps them current.
 
-``merge_snapshots`` maintains a profile store under one root folder:
-
-    <root>/snapshots/                          distinct snapshot rows by date (the source of truth)
-    <root>/profiles/<id>/                      the current-profile table, a new folder per merge
-    <root>/history/<id>/                       the versioned attribute history
-    <root>/_commits/<number>                   the folder id of each committed version
-
-A merge adds a batch to the snapshot partitions it touches, recomputes profiles and history
-only for the browsers in the batch, and writes them beside the untouched rows of the
-previous version into new folders; the version is committed last. The result is a function
-of the set of distinct snapshot rows seen, so batches applied in any order or twice give the
-same tables, and a merge stopped at any moment is simply run again.
+``store_snapshots`` keeps each delivery of snapshots as plain Parquet under its own name, and ``stored_profiles`` and
+``stored_history`` work the tables out from all of them. They are functions of the set of distinct snapshots, so
+deliveries in any order or twice give the same tables, and one that was stopped is simply stored again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from storelens import fs
-from storelens.operators.profiles import USER, audience_membership, latest_profiles, profile_history
+from storelens.operators.profiles import audience_membership, latest_profiles, profile_history
 from storelens.sources.export import GA_USERS, read_table
-from storelens.streaming.merge import merge_into_partitions, read_partitions
 
 
 def user_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,24 +29,21 @@ def audience_membership_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience_membership(read_table(spark, data_dir, "ga_users"))
 
 
-def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """``profiles`` or ``history`` as last committed; None before the first merge."""
-    folder = fs.committed_text(spark, f"{root}/_commits")
-    return spark.read.parquet(f"{root}/{name}/{folder}") if folder else None
-
-
-def merge_snapshots(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge a batch of ga_users snapshot rows into the profile store at ``root``; returns the new version."""
-    columns = [f.name for f in GA_USERS.fields]
-    batch = batch.select(*columns).withColumn("_row", F.sha2(F.to_json(F.struct(*columns)), 256))
-    merge_into_partitions(spark, f"{root}/snapshots", batch, "last_updated_date", ["_row"])
-    everything = read_partitions(spark, f"{root}/snapshots").drop("_row")
-    touched = batch.select(USER).distinct()
-    theirs = everything.join(touched, USER, "left_semi")
-    folder = uuid.uuid4().hex[:16]
-    for name, build in (("profiles", latest_profiles), ("history", profile_history)):
-        fresh = build(theirs)
-        previous = current_table(spark, root, name)
-        table = fresh if previous is None else previous.join(touched, USER, "left_anti").unionByName(fresh)
-        table.write.parquet(f"{root}/{name}/{folder}")
-    return fs.commit_text(spark, f"{root}/_commits", folder)
+def store_snapshots(batch: DataFrame, root: str, delivery: str) -> None:
+    """Keep a delivery of ga_users rows; one of the same name is replaced."""
+    batch.select(*GA_USERS.fieldNames()).write.mode("overwrite").parquet(f"{root}/delivery={delivery}")
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    schema = StructType([*GA_USERS.fields, StructField("delivery", StringType())])
+    return spark.read.schema(schema).parquet(root).drop("delivery")
+
+
+def stored_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """``user_profile_latest`` of all stored snapshots."""
+    return latest_profiles(_stored(spark, root))
+
+
+def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """``user_profile_history`` of all stored snapshots."""
+    return profile_history(_stored(spark, root))

@@ -1,23 +1,15 @@
 """Structured Streaming jobs over export shards arriving in a landing folder.
 
-Each job reads the landing folder as a file stream with the declared export schema and
-sinks every micro-batch through ``foreachBatch`` into partitioned tables with
-``merge_into_partitions``, whose commits survive a stop at any moment. The merge is idempotent, so a micro-batch replayed after a
-restart from the checkpoint changes nothing, and repeats are dropped however far apart
-they arrive, because the deduplication state is the table itself rather than an
-in-memory state store that would have to hold every key forever. Late rows need no
-watermark: they merge into the partition they belong to.
+Each job reads the landing folder as a file stream with the declared export schema and keeps what it needs of every
+micro-batch (see ``storelens.streaming.batches``). Its result is worked out from all batches so far when it is read, so
+it is as fresh as the last batch. A micro-batch that is replayed after a restart from the checkpoint changes nothing.
+Late rows need no watermark: the result is a function of the set of rows, not of their order.
 
 * ``stream_event_ingest``: the flat event table (as the batch ingest) plus quarantine.
-* ``stream_daily_funnel``: session step events stored by session bucket; after each batch
-  the touched buckets' session progress is recomputed, and the funnel per local day of
-  the first session_start is read from that progress table.
-* ``stream_active_users_hourly``: (hour, browser) pairs and row fingerprints per day, and
-  the hourly counts of every day that a batch touches.
-* ``stream_revenue_per_hour``: purchase rows by transaction bucket; each transaction's
-  earliest row decides its hour and revenue.
-* ``stream_open_carts``: cart and purchase rows by browser bucket, each browser's latest
-  customer id, and the open carts of every bucket that a batch touches.
+* ``stream_daily_funnel``: the funnel's step events.
+* ``stream_active_users_hourly``: hour, browser and fingerprint of every event.
+* ``stream_revenue_per_hour``: purchases; each transaction's earliest row decides its hour and revenue.
+* ``stream_open_carts``: cart and purchase events, and when each browser was seen with which customer id.
 
 A job works off the files that wait and returns, or keeps running when ``every`` names a
 processing interval such as ``"1 minute"``; it then returns the running query.
@@ -25,6 +17,8 @@ processing interval such as ``"1 minute"``; it then returns the running query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,11 +30,7 @@ from storelens.operators.events import SESSION_KEYS, session_events
 from storelens.operators.funnel import funnel_table
 from storelens.operators.sessions import DEFAULT_STEPS, summarize_sessions
 from storelens.sources.export import GA_EVENTS
-from storelens.streaming.merge import (
-    FLAT_COLUMNS, ROW_ID, merge_into_partitions, read_partitions, replace_partitions, row_fingerprint, split_export,
-)
-
-BUCKETS = 64
+from storelens.streaming.batches import FLAT_COLUMNS, ROW_ID, bad_events, good_events, read_batches, row_fingerprint, write_batch
 
 
 def read_export_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -51,7 +41,13 @@ def read_export_stream(spark: SparkSession, landing: str, max_files: int | None
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, every: str | None) -> StreamingQuery:
+def _keep(stream: DataFrame, root: str, tables: dict[str, Callable[[DataFrame], DataFrame]], checkpoint: str, every: str | None) -> StreamingQuery:
+    """Store the rows of every table for each micro-batch under its number."""
+
+    def sink(batch: DataFrame, number: int) -> None:
+        for name, rows in tables.items():
+            write_batch(batch, f"{root}/{name}", number, rows)
+
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if every:
         return writer.trigger(processingTime=every).start()
@@ -66,160 +62,114 @@ def utc_hour(ts):
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
 
 
-def _bucket(*cols: str):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(BUCKETS)).cast("int")
-
-
 def stream_event_ingest(
     spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Append the landing folder's rows to ``<root>/events`` and ``<root>/_quarantine``, repeats once."""
+    """Keep the landing folder's rows in ``<root>/events`` and ``<root>/quarantine``."""
+    tables = {"events": good_events, "quarantine": bad_events}
+    return _keep(read_export_stream(spark, landing, max_files), root, tables, checkpoint, every)
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        good, bad = split_export(batch)
-        merge_into_partitions(spark, f"{root}/events", good, "local_date", [ROW_ID])
-        merge_into_partitions(spark, f"{root}/_quarantine", bad, "shard_date", [ROW_ID])
 
-    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
+def ingested_events(spark: SparkSession, root: str) -> DataFrame:
+    return read_batches(spark, f"{root}/events", good_events).select(*FLAT_COLUMNS)
+
+
+def step_events(raw: DataFrame) -> DataFrame:
+    columns = ["event_timestamp", "event_name", "batch_event_index"]
+    events = session_events(raw, window=None, distinct=False, names=list(DEFAULT_STEPS), columns=columns)
+    return events.select(*SESSION_KEYS, *columns)
 
 
 def stream_daily_funnel(
     spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``<root>/progress`` (funnel progress per session) current as rows arrive."""
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        ev = session_events(batch, window=None, distinct=False, names=list(DEFAULT_STEPS),
-                            columns=["event_timestamp", "event_name", "batch_event_index"])
-        steps = ev.select(
-            *SESSION_KEYS, "event_timestamp", "event_name", "batch_event_index", _bucket(*SESSION_KEYS).alias("bucket")
-        )
-        touched = merge_into_partitions(
-            spark, f"{root}/steps", steps, "bucket", [*SESSION_KEYS, "event_timestamp", "event_name", "batch_event_index"]
-        )
-        stored = read_partitions(spark, f"{root}/steps", touched)
-        stored = stored.withColumn(ORDER, F.struct(
-            F.col("event_timestamp").alias("ts"), F.col("batch_event_index").isNull().alias("idx_null"),
-            F.col("batch_event_index").alias("idx"), F.col("event_name").alias("name")))
-        prog = summarize_sessions(stored, steps=DEFAULT_STEPS, first_attrs=(), landing=False).where(F.col("reached_1"))
-        prog = prog.select(
-            *SESSION_KEYS,
-            local_date(F.col("_reach_1.ts")).alias("local_date"),
-            *[F.col(f"reached_{i}") for i in range(1, len(DEFAULT_STEPS) + 1)],
-            _bucket(*SESSION_KEYS).alias("bucket"),
-        )
-        replace_partitions(spark, f"{root}/progress", prog, "bucket", touched)
-
-    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
+    """Keep the events of the funnel's steps in ``<root>/steps`` as rows arrive."""
+    return _keep(read_export_stream(spark, landing, max_files), root, {"steps": step_events}, checkpoint, every)
 
 
 def daily_funnel_result(spark: SparkSession, root: str) -> DataFrame:
-    prog = read_partitions(spark, f"{root}/progress")
-    return funnel_table(prog, DEFAULT_STEPS, by=["local_date"]).select("local_date", "step_index", "step", "sessions")
+    """The closed funnel per local day of a session's first start, over the batches so far."""
+    events = read_batches(spark, f"{root}/steps", step_events).withColumn(ORDER, event_order())
+    progress = summarize_sessions(events, steps=DEFAULT_STEPS, first_attrs=(), landing=False).where(F.col("reached_1"))
+    progress = progress.withColumn("local_date", local_date(F.col("_reach_1.ts")))
+    return funnel_table(progress, DEFAULT_STEPS, by=["local_date"]).select("local_date", "step_index", "step", "sessions")
+
+
+def visits(raw: DataFrame) -> DataFrame:
+    return row_fingerprint(raw).where(F.col("user_pseudo_id").isNotNull()).select(
+        utc_hour(F.col("event_timestamp")).alias("hour_start"), "user_pseudo_id", ROW_ID, (F.col("event_name") == F.lit("session_start")).alias("is_start")
+    )
 
 
 def stream_active_users_hourly(
     spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep (hour, browser) pairs and distinct row fingerprints per hour in ``root``."""
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        r = row_fingerprint(batch).where(F.col("user_pseudo_id").isNotNull())
-        hour = utc_hour(F.col("event_timestamp"))
-        day = F.floor(F.unix_micros("event_timestamp") / F.lit(86_400_000_000)).cast("long")
-        rows = r.select(
-            hour.alias("hour_start"), day.alias("day"), "user_pseudo_id", ROW_ID,
-            (F.col("event_name") == F.lit("session_start")).alias("is_start"),
-        )
-        touched = merge_into_partitions(spark, f"{root}/rows", rows, "day", [ROW_ID])
-        hourly = read_partitions(spark, f"{root}/rows", touched).groupBy("day", "hour_start").agg(
-            F.count_distinct("user_pseudo_id").alias("users"),
-            F.count(F.lit(1)).alias("events"),
-            F.count_if("is_start").alias("session_starts"),
-        )
-        replace_partitions(spark, f"{root}/hourly", hourly, "day", touched)
-
-    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
+    """Keep hour and browser of every event in ``<root>/visits``."""
+    return _keep(read_export_stream(spark, landing, max_files), root, {"visits": visits}, checkpoint, every)
 
 
 def active_users_result(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly counts over all rows of the batches so far."""
-    return read_partitions(spark, f"{root}/hourly").drop("day")
+    """The hourly counts over the batches so far."""
+    return read_batches(spark, f"{root}/visits", visits).groupBy("hour_start").agg(
+        F.count_distinct("user_pseudo_id").alias("users"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("is_start").alias("session_starts"),
+    )
+
+
+def purchases(raw: DataFrame) -> DataFrame:
+    return row_fingerprint(raw.where(F.col("event_name") == F.lit("purchase"))).select(
+        F.col("ecommerce.transaction_id").alias("transaction_id"),
+        "event_timestamp",
+        F.col("ecommerce.purchase_revenue_in_usd").alias("revenue_usd"),
+        ROW_ID,
+    ).where(valid_transaction())
 
 
 def stream_revenue_per_hour(
     spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep distinct purchase rows by transaction bucket and each touched bucket's transactions."""
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        r = row_fingerprint(batch.where(F.col("event_name") == F.lit("purchase")))
-        p = r.select(
-            F.col("ecommerce.transaction_id").alias("transaction_id"),
-            F.col("event_timestamp"),
-            F.col("ecommerce.purchase_revenue_in_usd").alias("revenue_usd"),
-            ROW_ID,
-        ).where(valid_transaction())
-        p = p.withColumn("bucket", _bucket("transaction_id"))
-        touched = merge_into_partitions(spark, f"{root}/purchases", p, "bucket", [ROW_ID])
-        stored = read_partitions(spark, f"{root}/purchases", touched)
-        tx = stored.groupBy("bucket", "transaction_id").agg(
-            F.min(F.struct(*earliest_row_key(), F.col("revenue_usd").alias("rev"))).alias("_f"),
-            F.count(F.lit(1)).alias("purchase_rows"),
-        ).select(
-            "bucket", "transaction_id", utc_hour(F.col("_f._ts")).alias("hour_start"),
-            F.col("_f.rev").alias("revenue_usd"), "purchase_rows",
-        )
-        replace_partitions(spark, f"{root}/transactions", tx, "bucket", touched)
-
-    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
+    """Keep the purchases with a transaction id in ``<root>/purchases``."""
+    return _keep(read_export_stream(spark, landing, max_files), root, {"purchases": purchases}, checkpoint, every)
 
 
 def revenue_per_hour_result(spark: SparkSession, root: str) -> DataFrame:
-    tx = read_partitions(spark, f"{root}/transactions")
-    return tx.groupBy("hour_start").agg(
+    """Transactions and revenue per hour over the batches so far."""
+    transactions = read_batches(spark, f"{root}/purchases", purchases).groupBy("transaction_id").agg(
+        F.min(F.struct(*earliest_row_key(), F.col("revenue_usd").alias("rev"))).alias("_f"), F.count(F.lit(1)).alias("purchase_rows")
+    )
+    return transactions.groupBy(utc_hour(F.col("_f._ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.sum("revenue_usd").alias("revenue_usd"),
+        F.sum("_f.rev").alias("revenue_usd"),
         F.sum("purchase_rows").cast("long").alias("purchase_rows"),
     )
 
 
+def shopping(raw: DataFrame) -> DataFrame:
+    rows = row_fingerprint(raw.where(F.col("user_pseudo_id").isNotNull() & F.col("event_name").isin("add_to_cart", "purchase")))
+    return rows.select("user_pseudo_id", "event_name", event_order().alias(ORDER), "ecommerce.transaction_id", "items", ROW_ID)
+
+
+def customers(raw: DataFrame) -> DataFrame:
+    """When a browser was last seen with a customer id. The smallest ``seen`` is the latest, and the smallest id among equal times."""
+    seen = F.struct((-F.unix_micros("event_timestamp")).alias("back"), F.col("user_id"))
+    known = raw.where(F.col("user_pseudo_id").isNotNull() & F.col("user_id").isNotNull())
+    return known.groupBy("user_pseudo_id").agg(F.min(seen).alias("seen"))
+
+
 def stream_open_carts(
     spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``<root>/carts`` current: what each browser has put in the cart and not bought since.
+    """Keep what the list of open carts needs.
 
     Rows before a purchase stay stored, because an earlier copy of that purchase may still arrive and reopen the cart.
     """
-
-    def latest(users: DataFrame) -> DataFrame:
-        return users.groupBy("bucket", "user_pseudo_id").agg(F.min("seen").alias("seen"))
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        rows = row_fingerprint(batch).where(F.col("user_pseudo_id").isNotNull()).withColumn("bucket", _bucket("user_pseudo_id"))
-        shopping = rows.where(F.col("event_name").isin("add_to_cart", "purchase")).select(
-            "bucket", "user_pseudo_id", "event_name", event_order().alias(ORDER), "ecommerce.transaction_id", "items", ROW_ID
-        )
-        # The smallest of these is the latest event's customer, and the smallest id among equal times.
-        seen = F.struct((-F.unix_micros("event_timestamp")).alias("back"), F.col("user_id"))
-        users = rows.where(F.col("user_id").isNotNull()).select("bucket", "user_pseudo_id", seen.alias("seen"))
-        touched = merge_into_partitions(spark, f"{root}/shopping", shopping, "bucket", [ROW_ID])
-        touched += merge_into_partitions(spark, f"{root}/users", users, "bucket", ["user_pseudo_id"], latest)
-        touched = sorted(set(touched))
-        carts = open_carts(read_partitions(spark, f"{root}/shopping", touched), ROW_ID).join(
-            read_partitions(spark, f"{root}/users", touched).select("user_pseudo_id", F.col("seen.user_id").alias("user_id")),
-            "user_pseudo_id",
-            "left",
-        )
-        replace_partitions(spark, f"{root}/carts", carts.withColumn("bucket", _bucket("user_pseudo_id")), "bucket", touched)
-
-    return _run(read_export_stream(spark, landing, max_files), sink, checkpoint, every)
+    tables = {"shopping": shopping, "customers": customers}
+    return _keep(read_export_stream(spark, landing, max_files), root, tables, checkpoint, every)
 
 
 def open_carts_result(spark: SparkSession, root: str) -> DataFrame:
-    """The open carts after the batches so far."""
-    return read_partitions(spark, f"{root}/carts").drop("bucket")
-
-
-def ingested_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitions(spark, f"{root}/events").select(*FLAT_COLUMNS)
+    """What each browser has put in the cart and not bought since, after the batches so far."""
+    known = read_batches(spark, f"{root}/customers", customers).groupBy("user_pseudo_id").agg(F.min("seen").alias("seen"))
+    known = known.select("user_pseudo_id", F.col("seen.user_id").alias("user_id"))
+    return open_carts(read_batches(spark, f"{root}/shopping", shopping), ROW_ID).join(known, "user_pseudo_id", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from storelens.operators.profiles import latest_profiles, profile_history
-from storelens.plans.profiles import current_table, merge_snapshots
+from storelens.plans.profiles import store_snapshots, stored_history, stored_profiles
 from storelens.sources.export import read_table
 
 
@@ -21,8 +21,6 @@ def test_merge_order_and_repeats(spark, sf001, scratch):
     for k, order in enumerate(([0, 1, 2], [2, 0, 1, 2])):
         root = f"{scratch}/store{k}"
         for i in order:
-            merge_snapshots(spark, root, batches[i])
-        got_latest = current_table(spark, root, "profiles").select(*latest_profiles(users).columns)
-        got_history = current_table(spark, root, "history").select(*profile_history(users).columns)
-        assert _rows(got_latest) == want_latest
-        assert _rows(got_history) == want_history
+            store_snapshots(batches[i], root, f"part-{i}")
+        assert _rows(stored_profiles(spark, root)) == want_latest
+        assert _rows(stored_history(spark, root)) == want_history

@@ -1,15 +1,18 @@
 """Table updates that are stopped at any moment and run again lose and double nothing."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from storelens import fs
 from storelens.operators.profiles import latest_profiles, profile_history
 from storelens.plans.ingest import ingest_daily_export, refresh_daily_export, refreshed_events, refreshed_quarantine
-from storelens.plans.profiles import current_table, merge_snapshots
+from storelens.plans.profiles import store_snapshots, stored_history, stored_profiles
 from storelens.sources.export import read_table
 from storelens.streaming import jobs
-from storelens.streaming.merge import merge_into_partitions, read_partitions, split_export
+from storelens.streaming.batches import good_events, read_batches, split_export, write_batch
+from tests.rows import T0, event, frame
 
 
 class Stopped(Exception):
@@ -20,24 +23,23 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def _stop_at(monkeypatch, commit, after):
-    """Make the given commit (counted from 1) raise, before or after it takes effect."""
-    real, seen = fs.commit_text, []
+def _stop_at(monkeypatch, write, after):
+    """Make the given write of a table (counted from 1) raise, before or after it takes effect."""
+    real, seen = DataFrameWriter.parquet, []
 
-    def commit_text(spark, folder, text):
-        seen.append(folder)
-        if len(seen) == commit and not after:
+    def parquet(self, path, *args, **options):
+        seen.append(path)
+        if len(seen) == write and not after:
             raise Stopped
-        number = real(spark, folder, text)
-        if len(seen) == commit:
+        real(self, path, *args, **options)
+        if len(seen) == write:
             raise Stopped
-        return number
 
-    monkeypatch.setattr(fs, "commit_text", commit_text)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
 
 
-@pytest.mark.parametrize("commit, after", [(1, False), (1, True), (2, False), (3, False)])
-def test_refresh_survives_a_stop(spark, sf0001, scratch, monkeypatch, commit, after):
+@pytest.mark.parametrize("write, after", [(1, False), (1, True), (2, False), (2, True), (4, False), (4, True), (5, False)])
+def test_refresh_survives_a_stop(spark, sf0001, scratch, monkeypatch, write, after):
     raw = read_table(spark, sf0001, "ga_events")
     dates = sorted(r[0] for r in raw.select("event_date").distinct().collect())
     landing, root = f"{scratch}/landing", f"{scratch}/table"
@@ -46,7 +48,7 @@ def test_refresh_survives_a_stop(spark, sf0001, scratch, monkeypatch, commit, af
     refresh_daily_export(spark, landing, root)
     halves[1].write.parquet(f"{landing}/second")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        _stop_at(patch, commit, after)
+        _stop_at(patch, write, after)
         refresh_daily_export(spark, landing, root)
     refresh_daily_export(spark, landing, root)
     assert refresh_daily_export(spark, landing, root) == []
@@ -55,28 +57,39 @@ def test_refresh_survives_a_stop(spark, sf0001, scratch, monkeypatch, commit, af
     assert refreshed_quarantine(spark, root).count() == bad.count()
 
 
-@pytest.mark.parametrize("commit", [1, 2])
-def test_profile_store_survives_a_stop(spark, sf0001, scratch, monkeypatch, commit):
+def test_refresh_writes_only_touched_dates(spark, scratch):
+    """A made-up late event rewrites its own date; the file of another date stays."""
+    landing, root = f"{scratch}/landing", f"{scratch}/table"
+    frame(spark, [event("u", 1, "page_view", T0), event("u", 1, "page_view", T0 + timedelta(days=1))]).write.parquet(f"{landing}/a")
+    refresh_daily_export(spark, landing, root)
+    before = set(refreshed_events(spark, root).inputFiles())
+    frame(spark, [event("v", 1, "page_view", T0), event("v", None, "page_view", T0)]).write.parquet(f"{landing}/b")
+    refresh_daily_export(spark, landing, root)
+    after = set(refreshed_events(spark, root).inputFiles())
+    assert [f for f in before & after if "local_date=2020-11-03" in f] and not [f for f in before & after if "local_date=2020-11-02" in f]
+    assert refreshed_events(spark, root).count() == 3 and refreshed_quarantine(spark, root).count() == 1
+
+
+def test_profile_store_survives_a_stop(spark, sf0001, scratch, monkeypatch):
     users = read_table(spark, sf0001, "ga_users")
     middle = sorted(r[0] for r in users.select("last_updated_date").distinct().collect())[5]
-    merge_snapshots(spark, scratch, users.where(F.col("last_updated_date") < middle))
+    store_snapshots(users.where(F.col("last_updated_date") < middle), scratch, "first")
     rest = users.where(F.col("last_updated_date") >= middle)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        _stop_at(patch, commit, False)
-        merge_snapshots(spark, scratch, rest)
-    merge_snapshots(spark, scratch, rest)
-    for name, build in (("profiles", latest_profiles), ("history", profile_history)):
-        want = build(users)
-        assert _rows(current_table(spark, scratch, name).select(*want.columns)) == _rows(want)
+        _stop_at(patch, 1, True)
+        store_snapshots(rest, scratch, "second")
+    store_snapshots(rest, scratch, "second")
+    for stored, build in ((stored_profiles, latest_profiles), (stored_history, profile_history)):
+        assert _rows(stored(spark, scratch)) == _rows(build(users))
 
 
-def test_merge_keeps_other_partitions_and_repeats_nothing(spark, scratch):
-    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "day int, key string")
-    again = spark.createDataFrame([(1, "b"), (3, "d")], "day int, key string")
-    for batch in (first, again, again, first.limit(0)):
-        merge_into_partitions(spark, scratch, batch, "day", ["key"])
-    assert _rows(read_partitions(spark, scratch)) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
-    assert _rows(read_partitions(spark, scratch, [2])) == [(2, "c")]
+def test_a_batch_writes_its_own_rows_only(spark, scratch):
+    """A replayed batch replaces itself, and rows that another one brought before count once."""
+    rows = [event(f"u{i}", i, "page_view", T0) for i in range(4)]
+    for number, part in ((0, rows[:2]), (1, rows[1:]), (1, rows[1:]), (2, [])):
+        write_batch(frame(spark, part), scratch, number, good_events)
+        assert spark.read.parquet(f"{scratch}/batch={number}").count() == len(part)
+    assert sorted(r["user_pseudo_id"] for r in read_batches(spark, scratch, good_events).collect()) == ["u0", "u1", "u2", "u3"]
 
 
 def test_streams_accept_a_first_batch_without_their_events(spark, sf0001, scratch):
@@ -102,6 +115,6 @@ def test_hourly_users_are_ready_after_every_batch(spark, sf0001, scratch):
     for name, part in (("a", F.unix_micros("event_timestamp") < cut), ("b", F.unix_micros("event_timestamp") >= cut)):
         raw.where(part).write.parquet(f"{scratch}/landing/{name}")
         jobs.stream_active_users_hourly(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint")
-        seen.append(read_partitions(spark, f"{scratch}/table/hourly").agg(F.sum("events")).first()[0])
+        seen.append(jobs.active_users_result(spark, f"{scratch}/table").agg(F.sum("events")).first()[0])
     rows = raw.where("user_pseudo_id IS NOT NULL").dropDuplicates()
     assert 0 < seen[0] < seen[1] == rows.count()
