@@ -1,7 +1,7 @@
 """Browser profiles from daily user snapshots.
 
 For one browser and date the latest snapshot has the largest ``last_active`` time; ties
-take ``user_id`` and then ``device.language``, smallest first, NULL last. That choice is a
+take ``user_id``, ``device.language`` and then the other columns, smallest first, NULL last. That choice is a
 ``min`` over a sort-key struct, so it aggregates partially and does not depend on the order
 in which snapshots arrive, or on seeing one twice.
 """
@@ -52,7 +52,8 @@ PROFILE_FIELDS = {
 def latest_profiles(snapshots: DataFrame) -> DataFrame:
     """One row per browser from the latest snapshot of its largest date, plus its distinct snapshot count."""
     d = snapshots.dropDuplicates()
-    payload = [f().alias(n) for n, f in PROFILE_FIELDS.items()]
+    # Snapshots that still tie are decided by the columns themselves, smallest first and NULL last.
+    payload = [c for n, f in PROFILE_FIELDS.items() for c in (f().isNull().alias(f"_no_{n}"), f().alias(n))]
     best = d.groupBy(USER).agg(
         F.min(F.struct(*snapshot_key(True), *payload)).alias("_b"), F.count(F.lit(1)).alias("snapshots")
     )

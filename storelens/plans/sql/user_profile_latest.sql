@@ -5,9 +5,9 @@ r AS (
            PARTITION BY user_pseudo_id
            ORDER BY CAST(strptime(last_updated_date, '%Y%m%d') AS DATE) DESC,
                     user_info.last_active_timestamp_micros DESC NULLS LAST, user_id NULLS LAST, device.language NULLS LAST,
-                    user_info.user_first_touch_timestamp_micros NULLS FIRST, device.category NULLS FIRST,
-                    device.operating_system NULLS FIRST, device.browser NULLS FIRST, geo.country NULLS FIRST,
-                    geo.region NULLS FIRST, geo.city NULLS FIRST,
+                    user_info.user_first_touch_timestamp_micros NULLS LAST, device.category NULLS LAST,
+                    device.operating_system NULLS LAST, device.browser NULLS LAST, geo.country NULLS LAST,
+                    geo.region NULLS LAST, geo.city NULLS LAST,
                     len(list_distinct(list_transform(audiences, lambda a: a.id)))) AS k,
          count(*) OVER (PARTITION BY user_pseudo_id) AS snapshots
   FROM d

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.profiles import latest_profiles, profile_history
 from storelens.plans.profiles import store_snapshots, stored_history, stored_profiles
-from storelens.sources.export import read_table
+from storelens.sources.export import GA_USERS, read_table
 
 
 def _rows(df):
@@ -24,3 +24,10 @@ def test_merge_order_and_repeats(spark, sf001, scratch):
             store_snapshots(batches[i], root, f"part-{i}")
         assert _rows(stored_profiles(spark, root)) == want_latest
         assert _rows(stored_history(spark, root)) == want_history
+
+
+def test_known_values_win_ties(spark):
+    """Two made-up snapshots that differ only in what they know of the place: NULL comes last."""
+    rows = [{"user_pseudo_id": "u", "last_updated_date": "20201105", "geo": {"country": c, "city": t}, "audiences": []} for c, t in ((None, "A"), ("Chile", None), ("Chile", "B"))]
+    found = latest_profiles(spark.createDataFrame(rows, GA_USERS)).first()
+    assert (found["country"], found["city"], found["snapshots"]) == ("Chile", "B", 3)
