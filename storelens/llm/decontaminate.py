@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.text import slices, table
+from storelens.llm.text import row_key, slices, table
 
 WORD = re.compile(r"[^\W_]+")
 Q = 12
@@ -51,8 +51,12 @@ def grams(codes: bytes) -> np.ndarray:
 
 
 def _bytes(text: str) -> bytes:
-    """One byte per character. Characters beyond Latin-1 become alike, which can only add candidates."""
-    return text.encode("latin-1", "replace")
+    """One byte per character, those beyond Latin-1 hashed. Different characters with the same byte can only add candidates."""
+    try:
+        return text.encode("latin-1")
+    except UnicodeEncodeError:
+        codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        return np.where(codes < 256, codes, codes * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
 @dataclass
@@ -149,8 +153,10 @@ def find_passages(
 ) -> DataFrame:
     """``doc_id, item_id, edits``: which documents hold which passages within ``edit_rate`` edits per character.
 
-    Whole texts are searched. NULL or empty texts hold nothing; passages of fewer than twelve plain
-    characters are too short to be evidence and are left out. Repeated documents repeat their rows.
+    Whole texts are searched, in any script. NULL or empty texts hold nothing; passages of fewer than twelve plain
+    characters are too short to be evidence and are left out. So that shared q-grams can prove a match, each edit
+    needs twelve characters more: passages under 24 characters are found without edits, those under 36 with one at most.
+    Repeated documents repeat their rows.
     """
     items = passages.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")).where("text IS NOT NULL").distinct()
     size = items.agg(F.coalesce(F.sum(F.char_length("text")), F.lit(0))).first()[0]
@@ -180,10 +186,11 @@ def _search(rows: DataFrame, index: Index, doc_kind: str, item_kind: str) -> Dat
     return rows.mapInArrow(run, f"doc_id {doc_kind}, item_id {item_kind}, edits int")
 
 
-def drop_contaminated(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that hold none of the passages, with all their columns."""
-    gone = find_passages(docs, passages, id_col, **options).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+def drop_contaminated(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that hold none of the passages, with all their columns. Every row is judged by itself, also where ids repeat."""
+    rows = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row"), F.col(text_col).alias("text"))
+    gone = find_passages(rows, passages, "row", "text", **options).select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, row_key(docs[id_col], docs[text_col]) == gone["_gone"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

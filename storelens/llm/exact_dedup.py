@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.text import ascii_lower, table
+from storelens.llm.text import ascii_lower, keyed_rows, pick_rows, table
 from storelens.storage import RoundTables
 
 
@@ -61,9 +61,12 @@ def copy_groups(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` whose text no other row with a preferred id holds, with all their columns."""
-    gone = copy_groups(docs, id_col, text_col, keep).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """One row of ``docs`` for each text, that with the ``keep`` id, with all its columns.
+
+    Every row is judged by itself, also where ids repeat; a row with a NULL id stays only if no other has its text.
+    """
+    rows = keyed_rows(docs, id_col, text_col, "largest" if keep == "smallest" else "smallest")
+    return pick_rows(docs, copy_groups(rows, "row", "text", keep).where("kept").select(F.col("doc_id").alias("row")), id_col, text_col)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.text import bucket_of, slices, table
 
+#: Number signs such as "½" match too; words without any letter are left out later.
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 GRAM_SLOTS = 1 << 15
@@ -196,7 +197,7 @@ class Labeller:
         return [x for a, b in slices([len(t or "") for t in texts], BATCH_CHARS) for x in self._label(texts[a:b])]
 
     def _label(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        split = [WORD.findall((t or "").lower()) for t in texts]
+        split = [[w for w in WORD.findall((t or "").lower()) if w.isalpha() or any(map(str.isalpha, w))] for t in texts]
         lengths = np.fromiter(map(len, split), np.int64, len(split))
         out = [(UNDETERMINED, 0.0)] * len(texts)
         some = np.flatnonzero(lengths)
@@ -236,7 +237,11 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least_score: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text is in a learned language, with all their columns."""
+    """The rows of ``docs`` whose text is in a learned language, with all their columns.
+
+    A text goes if it has no letter, or if no language reaches a mean posterior of ``least_score`` over its words: with four
+    languages, 0.3 is hardly more than a guess.
+    """
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

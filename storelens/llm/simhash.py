@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.text import table
+from storelens.llm.text import keyed_rows, pick_rows, table
 from storelens.operators.graphs import star_components
 from storelens.storage import RoundTables
 
@@ -147,10 +147,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of near-duplicates, with all their columns."""
-    found = near_duplicates(docs, id_col, text_col, width)
-    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """One row of ``docs`` for each group of near-duplicates, that with the smallest id, with all its columns.
+
+    Every row is judged by itself, also where ids repeat; a row with a NULL id stays only if its group has no other id.
+    """
+    found = near_duplicates(keyed_rows(docs, id_col, text_col), "row", "text", width)
+    return pick_rows(docs, found.where("doc_id = component_id").select(F.col("doc_id").alias("row")), id_col, text_col)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,3 +129,14 @@ def test_repeated_passages(spark, shard_words):
         want[i] = (len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g).decode())
     found = repeated_passages.remove_repeats(_docs(spark, texts), least=least, shard_words=shard_words).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == want
+
+
+REPEATED = [(1, "a"), (2, "a"), (2, "only here"), (3, "twice"), (3, "twice"), (None, "a"), (None, "b b b"), (4, "A")]
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, simhash.drop_near_duplicates])
+def test_rows_with_repeated_or_missing_ids(spark, drop):
+    """Each text stays once, whatever other rows share its id."""
+    docs = spark.createDataFrame([(i, t, 1) for i, t in REPEATED], "doc_id long, text string, row int")
+    assert sorted(drop(docs).collect(), key=repr) == [(1, "a", 1), (2, "only here", 1), (3, "twice", 1), (None, "b b b", 1)]
+    assert drop(docs.limit(0)).count() == 0

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import time
 import zipfile
 
 import pyarrow as pa
@@ -99,3 +100,17 @@ def test_repeated_text_is_template_only_among_different_articles(spark):
     copies = [["Title", "Printed on paper", f"{_words(1)} {i}"] for i in range(4)]
     assert _texts(spark, [page.format(a, c) for a, _, c in copies]) == copies
     assert _texts(spark, [page.format("Title", _words(i)) for i in range(2)]) == [["Title", "Printed on paper", _words(i)] for i in range(2)]
+
+
+def test_headings_that_every_article_has_are_kept(spark):
+    """Recipes all say "Ingredients" and "Method"."""
+    parts = [[f"Cake {i}", "Ingredients", _words(i), "Method", _words(i + 50)] for i in range(5)]
+    assert _texts(spark, ["<article><h1>{}</h1><h2>{}</h2><p>{}</p><h2>{}</h2><p>{}</p></article>".format(*p) for p in parts]) == parts
+
+
+@pytest.mark.parametrize("piece", ["<div class=a>x", "<foo id=b>x</bar>", "<li><p>x</span>", "<b>x</p>", "<article><p>x"])
+def test_deep_pages_take_time_in_proportion(piece):
+    """100,000 elements that are never closed."""
+    started = time.process_time()
+    page = html_text.Page(piece * 100_000)
+    assert len(page.keys(page.candidates())) == len(page.blocks) and time.process_time() - started < 15
