@@ -134,14 +134,18 @@ def _record(row: dict, date: str) -> bytes:
     return packer.compress(text.encode() + http + payload + b"\r\n\r\n") + packer.flush()
 
 
-def record_id(page_id: int) -> str:
+#: In place of a page's number where it has none; numbers have 64 bits.
+NO_ID = 1 << 64
+
+
+def record_id(page_id: int | None) -> str:
     """A record name that holds the page's number."""
-    return uuid.UUID(int=page_id & (2**64 - 1)).urn
+    return uuid.UUID(int=NO_ID if page_id is None else page_id & (2**64 - 1)).urn
 
 
-def _page_of(name: str) -> int:
+def _page_of(name: str) -> int | None:
     value = uuid.UUID(name.strip("<>")).int
-    return value - 2**64 if value >> 63 else value
+    return None if value == NO_ID else value - 2**64 if value >> 63 else value
 
 
 def _headers(data: bytes) -> tuple[dict[str, str], bytes]:
@@ -169,7 +173,9 @@ def parse_record(data: bytes) -> dict:
 
 
 def _open_store(root: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a Hadoop address. Hadoop writes local paths with one slash and names its S3 clients ``s3a`` or ``s3n``."""
     root = root.replace("file:/", "file:///", 1) if root.startswith("file:/") and not root.startswith("file://") else root
+    root = "s3" + root[3:] if root.startswith(("s3a:", "s3n:")) else root
     return arrow_fs.FileSystem.from_uri(root)
 
 
@@ -186,12 +192,12 @@ def write_archives(
     """Write a record per page and return the manifest ``path, records, bytes`` of the archives.
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest id keeps the payload
-    and the others refer to it. NULL html is an empty payload. Ids must be 64-bit integers; repeated
-    rows give repeated records. An archive is closed once its records reach ``archive_bytes``.
+    and the others refer to it. NULL html is an empty payload. Ids must be 64-bit integers; a page whose id is NULL
+    keeps its payload and reads back with a NULL id. Repeated rows give repeated records. An archive is closed once its records reach ``archive_bytes``.
     """
     tables = RoundTables(pages.sparkSession, "web-archives")
     body = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.where(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
         F.col(url_col).alias("url"),
         F.col(html_col).alias("html"),

@@ -114,3 +114,12 @@ def test_deep_pages_take_time_in_proportion(piece):
     started = time.process_time()
     page = html_text.Page(piece * 100_000)
     assert len(page.keys(page.candidates())) == len(page.blocks) and time.process_time() - started < 15
+
+
+def test_pages_without_an_id_are_archived(spark):
+    pages = spark.createDataFrame([(None, "http://h/a", LONG), (1, "http://h/b", LONG), (None, None, None)], "page_id long, url string, html string")
+    found = web_archive.read_archives(web_archive.write_archives(pages)).collect()
+    size = len(LONG.encode())
+    assert sorted(((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found), key=repr) == [
+        (1, size, "response", None), (None, 0, "response", None), (None, size, "response", None)
+    ]
