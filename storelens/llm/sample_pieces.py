@@ -19,6 +19,7 @@ the position in its text: a row gets the same samples wherever and however often
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 import re
@@ -39,7 +40,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BATCH_CHARS = 250_000
 #: States of compiled words that are kept between batches.
-ROOM = 1_000_000
+ROOM = 2_000_000
 FILTER_BITS = 20
 #: Odd multipliers that spread a number over its high bits.
 MIX, MIX_AGAIN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -346,7 +347,9 @@ def sample_text(lattices: Lattices, first: Path, draws: list[tuple[np.ndarray, n
         counts = np.concatenate([np.diff(path.word_ends[:word], prepend=0), [at - start + len(middle)], lengths[word + 1 :]])
         # Up to the branch the edges are those of the other path, which keeps their bounds.
         tail = np.concatenate([middle, fresh[int(lengths[: word + 1].sum()) :]])
-        turn, _ = branch_bounds(lattices, tail[:1], np.array([1]), seed, np.array([top]))
+        first = int(tail[0])
+        usual = first % width == lattices.likely[first // width]
+        turn = np.log(np.array([1.0 - lattices.others[first // width] if usual else float(lattices.chance[first // width, first % width])]))
         logs, bounds = branch_bounds(
             lattices, tail[1:], np.array([len(tail) - 1]), _mix(seed, ASIDE + draw), np.array([top]), before + float(turn[0])
         )
@@ -362,6 +365,14 @@ def sample_text(lattices: Lattices, first: Path, draws: list[tuple[np.ndarray, n
     return paths, -np.inf
 
 
+def _draw(lattices: Lattices, states: np.ndarray, seeds: np.ndarray, draw: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Independent paths through some of the words: their edges, the number of edges of every word, and where those of each word start."""
+    edges, found = walk(lattices, states[words], _mix(seeds[words], draw))
+    lengths = np.zeros(len(states), np.int64)
+    lengths[words] = found
+    return edges, lengths, np.concatenate([[0], np.cumsum(lengths)])
+
+
 def sample_texts(keys: list[int], texts: list[str], lattices: Lattices, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """Per text its samples as (piece ids, log probability, inclusion probability). New words are added to ``lattices``."""
     words, counts = [], []
@@ -381,13 +392,17 @@ def sample_texts(keys: list[int], texts: list[str], lattices: Lattices, samples:
     seeds = _mix(START, np.array(keys, np.int64))
     places = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
     word_seeds = _mix(np.repeat(seeds, sizes), places)
-    drawn = []
-    for draw in range(samples):
-        edges, lengths = walk(lattices, states, _mix(word_seeds, draw))
-        drawn.append((edges, lengths, np.concatenate([[0], np.cumsum(lengths)])))
-    edges, lengths, offsets = drawn[0]
+    edges, lengths = walk(lattices, states, _mix(word_seeds, 0))
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    drawn = [(edges, lengths, offsets)]
     bounds_at = offsets[np.append(0, ends)]
     logs, bounds = branch_bounds(lattices, edges, np.diff(bounds_at), _mix(seeds, ASIDE), top_values(seeds))
+    if samples > 1:
+        # The second path branches off where the bound is largest, and takes over the words behind that place only.
+        turns = [a + int(bounds[a:b].argmax()) if b > a else a for a, b in zip(bounds_at.tolist(), bounds_at[1:].tolist())]
+        needed = np.flatnonzero(np.arange(len(words)) >= np.repeat(np.searchsorted(offsets, turns, "right"), sizes))
+        drawn.append(_draw(lattices, states, word_seeds, 1, needed))
+    drawn += [_draw(lattices, states, word_seeds, draw, np.arange(len(words))) for draw in range(2, samples)]
     out, pieces = [], lattices.piece.ravel()
     for i, (end, size) in enumerate(zip(ends.tolist(), counts)):
         own = slice(bounds_at[i], bounds_at[i + 1])
@@ -432,6 +447,8 @@ def encode_samples(docs: DataFrame, model_file: str, samples: int = 2, id_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = known_lattices(model_file)
         vocabulary = lattices.vocabulary
+        # Nothing here refers to itself, and looking for that among millions of words takes a tenth of the time.
+        gc.disable()
         for batch in batches:
             keys = batch.column(1).to_pylist()
             texts = [t or "" for t in batch.column(2).to_pylist()]
