@@ -29,7 +29,7 @@ from storelens.llm.text import bucket_of, slices, table
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 GRAM_SLOTS = 1 << 15
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 2_000_000
 MOST_WORDS = 500_000
 UNDETERMINED = "und"
 
