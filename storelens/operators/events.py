@@ -42,6 +42,7 @@ def flat_columns(tz: str = STORE_TZ) -> dict[str, Column]:
         "batch_page_id": F.col("batch_page_id"),
         "page_location": string_param("page_location"),
         "search_term": string_param("search_term"),
+        "engagement_msec": int_param("engagement_time_msec"),
         "param_source": string_param("source"),
         "param_medium": string_param("medium"),
         "has_param_source": F.exists(F.col("event_params"), lambda p: p["key"] == F.lit("source")),

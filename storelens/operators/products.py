@@ -22,8 +22,8 @@ def product_events(events: DataFrame) -> DataFrame:
     return rows.where(F.col("item_id").isNotNull() & (F.col("item_id") != F.lit(NOT_SET)))
 
 
-def listing_positions(entries: DataFrame) -> DataFrame:
-    """Impressions and how many of them were opened, per list name and position.
+def listing_impressions(entries: DataFrame) -> DataFrame:
+    """Impressions and how many of them were opened, per list name, position and product.
 
     An impression is opened if the next event of its session that lists or shows the product
     shows it. Events equal in order are taken together, as neither comes after the other.
@@ -35,15 +35,40 @@ def listing_positions(entries: DataFrame) -> DataFrame:
     after = Window.partitionBy(*SESSION_KEYS, "item_id").orderBy(ORDER)
     moments = moments.withColumn("opened", F.coalesce(F.lead(F.size("positions") == 0).over(after), F.lit(False)))
     shown = moments.select("item_id", "opened", F.inline("positions"))
-    products = shown.groupBy("item_list_name", "item_list_index", "item_id").agg(
+    return shown.groupBy("item_list_name", "item_list_index", "item_id").agg(
         F.count(F.lit(1)).alias("impressions"), F.count_if("opened").alias("opened")
     )
-    out = products.groupBy("item_list_name", "item_list_index").agg(
+
+
+def listing_positions(entries: DataFrame) -> DataFrame:
+    """Impressions, products and opened impressions per list name and position."""
+    out = listing_impressions(entries).groupBy("item_list_name", "item_list_index").agg(
         F.sum("impressions").alias("impressions"), F.count(F.lit(1)).alias("products"), F.sum("opened").alias("opened")
     )
     return out.withColumn("open_rate", ratio("opened", "impressions"))
 
 
+def listing_order(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Active products of each list in the order of their appeal: how often they were opened against what is usual for the places they had.
+
+    A place's usual open rate is that of all lists, NULL being a place too. One open is added on both sides, so that rarely shown
+    products stay near 1. Equal appeal (to nine decimals) is ordered by product id.
+    """
+    shown = listing_impressions(entries)
+    places = shown.groupBy(F.col("item_list_index").alias("_place")).agg((F.sum("opened") / F.sum("impressions")).alias("_usual"))
+    active = catalog.where("is_active").select("item_id")
+    products = (
+        shown.join(active, "item_id")
+        .join(places, F.col("item_list_index").eqNullSafe(F.col("_place")))
+        .groupBy("item_list_name", "item_id")
+        .agg(F.sum("impressions").alias("impressions"), F.sum("opened").alias("opened"), F.sum(F.col("impressions") * F.col("_usual")).alias("expected_opens"))
+        .withColumn("appeal", (F.col("opened") + 1) / (F.col("expected_opens") + 1))
+    )
+    best = Window.partitionBy("item_list_name").orderBy(F.round("appeal", 9).desc(), "item_id")
+    rank = F.row_number().over(best).cast("long").alias("rank")
+    return products.select("item_list_name", "item_id", rank, "impressions", "opened", "expected_opens", "appeal")
+
+
 def price_bands(catalog: DataFrame) -> DataFrame:
     """``item_id, item_category, price_band``: quarters of a category's priced products, 1 the cheapest, NULL without a price."""
     priced = F.col("price_in_usd") > 0

@@ -64,6 +64,8 @@ JOBS = {
     "navigation_context_tree": navigation.navigation_context_tree,
     "kpi_category_to_product": navigation.kpi_category_to_product,
     "landing_url_bounce_report": navigation.landing_url_bounce_report,
+    "cross_session_navigation": navigation.cross_session_navigation,
+    "page_engagement_report": navigation.page_engagement_report,
     "weekly_range_retention": retention.weekly_range_retention,
     "retention_curve": retention.retention_curve,
     "retention_by_week_start": retention.retention_by_week_start,
@@ -71,6 +73,8 @@ JOBS = {
     "first_visit_anchored_retention": retention.first_visit_anchored_retention,
     "kpi_view_item_rate_by_landing": kpis.kpi_view_item_rate_by_landing,
     "weekly_ui_kpi_scorecard": kpis.weekly_ui_kpi_scorecard,
+    "view_rate_change_explained": kpis.view_rate_change_explained,
+    "kpi_anomaly_alerts": kpis.kpi_anomaly_alerts,
     "sort_order_ab_test": experiments.sort_order_ab_test,
     "ab_test_by_device": experiments.ab_test_by_device,
     "exposure_quality_audit": experiments.exposure_quality_audit,
@@ -103,6 +107,7 @@ JOBS = {
     "return_visit_model": models.return_visit_model,
     "session_path_clusters": models.session_path_clusters,
     "listing_position_report": products.listing_position_report,
+    "listing_sort_order": products.listing_sort_order,
     "price_effect_report": products.price_effect_report,
     "product_recommendations": products.product_recommendations,
 }

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.localtime import monday_of
+from storelens.functions.localtime import local_date, monday_of
 from storelens.functions.rates import ratio, rounded_ratio
+from storelens.operators.anomalies import daily_measures, moving_segments, unusual_days
 from storelens.operators.experiment import assignment_units, clean_exposures, compare_variants
 from storelens.operators.paths import session_paths
+from storelens.operators.rate_change import explained_changes
 from storelens.plans import common
+from storelens.storage import RoundTables
 from storelens.sources.export import read_table
 
 VIEW_STEPS = ("session_start", "view_item")
@@ -50,3 +53,41 @@ def weekly_ui_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio("_moved", "_cat").alias("category_session_rate"),
         "variant_lift",
     )
+
+
+def view_rate_change_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change of the view_item rate, split into changed visitor mix and changed behaviour per landing type, channel and device."""
+    s = common.sessions(spark, data_dir, steps=VIEW_STEPS, first_attrs=("source", "medium", "device_category"), typed_landing=True)
+    s = s.where(F.col("reached_1")).withColumn("week", monday_of(local_date("_reach_1.ts")))
+    dimensions = {"landing": ["landing_type"], "channel": ["source", "medium"], "device": ["device_category"]}
+    return explained_changes(s, dimensions, "reached_2")
+
+
+def kpi_anomaly_alerts(spark: SparkSession, data_dir: str, history: int = 28, limit: float = 4.0) -> DataFrame:
+    """Days on which traffic, tracking or a KPI leaves the usual range of the ``history`` days before, with the segment
+    of each dimension that moved it most.
+
+    One row per day, measure and dimension; days without any session are judged too and have no segments (NULL dimension).
+    Daily counts and alerts are written first, so that sessions are built once.
+    """
+    keys = ["user_pseudo_id", "ga_session_id"]
+    s = common.sessions(spark, data_dir, first_attrs=("source", "medium", "device_category"), typed_landing=True)
+    paths = session_paths(common.pages(spark, data_dir)).select(*keys, "saw_category", (F.col("category_to_product") > 0).alias("moved"))
+    started, home = F.col("reached_1"), F.col("landing_type") == F.lit("HOME")
+    measures = {
+        "sessions": (F.lit(True), None),
+        "purchasing_sessions": (F.col("reached_4"), None),
+        "sessions_without_start_rate": (~F.col("has_start"), F.lit(True)),
+        "view_item_rate": (F.col("reached_2"), started),
+        "home_view_item_rate": (F.col("reached_2") & home, started & home),
+        "category_to_product_rate": (F.col("moved"), F.col("saw_category")),
+    }
+    dimensions = {
+        "landing": F.col("landing_type"),
+        "channel": F.concat_ws(" / ", F.coalesce("source", F.lit("(none)")), F.coalesce("medium", F.lit("(none)"))),
+        "device": F.col("device_category"),
+    }
+    tables = RoundTables(spark, "kpi-alerts")
+    daily = tables.keep_fixed(daily_measures(s.join(paths, keys, "left"), measures, dimensions), "daily")
+    alerts = tables.keep_fixed(unusual_days(daily, measures, history, limit=limit), "alerts")
+    return alerts.drop("days").join(moving_segments(daily, alerts, history), ["local_date", "measure"], "left")

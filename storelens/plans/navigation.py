@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.rates import ratio
 from storelens.operators import paths as P
+from storelens.operators.engagement import page_engagement
+from storelens.operators.journeys import return_paths, session_ends
 from storelens.operators.landing import landing_distribution as _landing_distribution
 from storelens.operators.sequences import context_tree, frequent_sequences
 from storelens.plans import common
@@ -106,3 +108,14 @@ def session_depth_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = P.session_paths(common.pages(spark, data_dir))
     channels = common.sessions(spark, data_dir, steps=None, first_attrs=("source", "medium"))
     return P.depth_by_channel(paths, channels)
+
+
+def cross_session_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which page type browsers leave, where they land next time and whether they then reach a product."""
+    return return_paths(session_ends(common.events(spark, data_dir, distinct=False, names=["page_view"])))
+
+
+def page_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, time, scrolling to the end and exits per page: do visitors look through its products or leave?"""
+    views = common.events(spark, data_dir, distinct=False, names=["page_view"])
+    return page_engagement(common.events(spark, data_dir, distinct=True), views)

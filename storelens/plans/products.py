@@ -14,6 +14,12 @@ def listing_position_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.listing_positions(P.product_events(common.events(spark, data_dir, distinct=True, names=["view_item_list", "view_item"])))
 
 
+def listing_sort_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order of each listing that puts the products shoppers open most first, corrected for where each was shown."""
+    ev = common.events(spark, data_dir, distinct=True, names=["view_item_list", "view_item"])
+    return P.listing_order(P.product_events(ev), read_table(spark, data_dir, "product_catalog"))
+
+
 def price_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart and purchase rates of viewed products by price level within their category."""
     ev = common.events(spark, data_dir, distinct=False, names=["view_item", "add_to_cart", "purchase"])

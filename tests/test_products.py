@@ -66,3 +66,13 @@ def test_recommendations_rank_by_shared_sessions(spark):
         ("b", 1): ("a", "A", 2, 1.0), ("b", 2): ("c", "C", 1, 1 / 3),
         ("c", 1): ("a", "A", 1, 1 / 3), ("c", 2): ("b", "B", 1, 1 / 3),
     }
+
+
+def test_better_places_do_not_raise_appeal(spark):
+    """Both products are opened as often as is usual for their places; the third one is opened less, and the inactive one is left out."""
+    catalog = spark.createDataFrame([(i, i.upper(), "x", 1.0, i != "d") for i in "abcd"], CATALOG)
+    top = [("view_item_list", [item("a", "1"), item("b", "2")]), ("view_item", [item("a")])]
+    both = [("view_item_list", [item("a", "1"), item("b", "2"), item("c", "1"), item("d", "2")]), ("view_item", [item("a"), item("b")])]
+    found = P.listing_order(entries(spark, top, both), catalog).orderBy("rank").collect()
+    assert [(r["item_id"], r["impressions"], r["opened"]) for r in found] == [("a", 2, 2), ("b", 2, 1), ("c", 1, 0)]
+    assert [round(r["appeal"], 9) for r in found] == [round(x, 9) for x in (3 / (4 / 3 + 1), 2 / (2 / 3 + 1), 1 / (2 / 3 + 1))]
