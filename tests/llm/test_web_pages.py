@@ -113,7 +113,9 @@ def test_deep_pages_take_time_in_proportion(piece):
     """100,000 elements that are never closed."""
     started = time.process_time()
     page = html_text.Page(piece * 100_000)
-    assert len(page.keys(page.candidates())) == len(page.blocks) and time.process_time() - started < 15
+    outline = html_text.Outline.of(page, page.slots())
+    assert len(outline.partners(html_text.Tree(outline.parents, outline.labels))) == len(outline.parents)
+    assert len(page.candidates()) == len(page.blocks) and time.process_time() - started < 15
 
 
 def test_pages_without_an_id_are_archived(spark):
@@ -123,3 +125,21 @@ def test_pages_without_an_id_are_archived(spark):
     assert sorted(((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found), key=repr) == [
         (1, size, "response", None), (None, 0, "response", None), (None, size, "response", None)
     ]
+
+
+def test_articles_that_never_change_are_template(spark):
+    """A marked note on every page is left out, also where other articles come before it; what varies keeps its headings."""
+    note = "<article class=us><h2>About us</h2><p>We print books.</p></article>"
+    extra = "<article class=news><p>{}</p></article>"
+    pages = [(extra.format(_words(i + 70)) if i % 3 == 0 else "") + note + f"<article><h2>Method</h2><p>{_words(i)}</p></article>" for i in range(9)]
+    found = _texts(spark, pages)
+    assert found == [([_words(i + 70)] if i % 3 == 0 else []) + ["Method", _words(i)] for i in range(9)]
+
+
+def test_odd_hosts_and_empty_pages(spark):
+    rows = [(1, None, "<p>a"), (2, "", None), (3, "http://h/", ""), (None, "http://h/", "<p>b"), (None, "http://h/", "<p>b"), (4, "http://h/", "<nav>c</nav>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert sorted(((r["page_id"], r["text"]) for r in html_text.extract_text(pages).collect()), key=repr) == [
+        (1, "a"), (2, ""), (3, ""), (4, ""), (None, "b"), (None, "b")
+    ]
+    assert html_text.extract_text(pages.where("false")).count() == 0
