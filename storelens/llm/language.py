@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,11 @@ def _normal(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def posteriors(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, switch: np.ndarray) -> np.ndarray:
-    """Word posteriors of many sequences lying one after the other in ``scores``; all lengths are at least 1."""
+def posteriors(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, switch: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+    """Word posteriors of many sequences lying one after the other in ``scores``; all lengths are at least 1.
+
+    The posteriors of all pairs of neighbours are added to ``pairs`` if it is given.
+    """
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
     e = np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float32) + 1e-12
@@ -94,6 +98,9 @@ def posteriors(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, swit
         n = active[t]
         at = starts[:n] + t
         ahead = back[:n] * e[at]
+        if pairs is not None:
+            joint = forward[at - 1][:, :, None] * moves * ahead[:, None, :]
+            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         forward[at] *= back[:n]
         back[:n] = _normal(ahead @ moves.T)
     forward[starts] *= back
@@ -148,7 +155,8 @@ def train(texts: list[str], labels: list[str], sequences: int = 4000, length: in
     for _ in range(rounds):
         per_unique = np.add.reduceat(model.grams[slots].sum(axis=1), starts, axis=0) / per_word[:, None] + model.lexical[entries]
         scores = per_unique[ids]
-        found = posteriors(scores, first, np.full(sequences, length), model.switch)
+        expected = np.zeros((k, k))
+        found = posteriors(scores, first, np.full(sequences, length), model.switch, expected)
         error = -found.astype(np.float64)
         error[np.arange(len(truth)), truth] += 1.0
         by_word = np.stack([np.bincount(ids, error[:, c], len(unique)) for c in range(k)], axis=1)
@@ -157,10 +165,7 @@ def train(texts: list[str], labels: list[str], sequences: int = 4000, length: in
         grams = np.stack([np.bincount(flat, np.repeat(spread[:, c], LONGEST_GRAM), GRAM_SLOTS + 1) for c in range(k)], axis=1)
         lexical = np.stack([np.bincount(entries, by_word[:, c], len(kinds) + 1) for c in range(k)], axis=1)
         grams[0] = 0.0
-        moves = np.exp(model.switch)
-        joint = found[inner - 1][:, :, None] * moves * found[inner][:, None, :]
-        joint /= joint.sum(axis=(1, 2), keepdims=True)
-        steps = (grams, lexical, wanted - joint.sum(axis=0))
+        steps = (grams, lexical, wanted - expected)
         for weights, step, total, rate in zip((model.grams, model.lexical, model.switch), steps, sums, (2.0, 0.3, 0.3)):
             step = step / len(truth) - 1e-7 * weights
             total += step * step
@@ -184,6 +189,14 @@ def fit(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
+class Labels(NamedTuple):
+    """The language of a text, its mean posterior, and runs of words as (language, first word, number of words)."""
+
+    language: str = UNDETERMINED
+    score: float = 0.0
+    runs: Sequence[tuple[str, int, int]] = ()
+
+
 class Labeller:
     """Labels whole texts with a trained model; scores of words seen before are kept up to a bounded number."""
 
@@ -192,14 +205,13 @@ class Labeller:
         self.words: dict[str, int] = {}
         self.scores = np.zeros((0, max(1, len(model.languages))), np.float32)
 
-    def __call__(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """(language, score) per text."""
+    def __call__(self, texts: list[str | None]) -> list[Labels]:
         return [x for a, b in slices([len(t or "") for t in texts], BATCH_CHARS) for x in self._label(texts[a:b])]
 
-    def _label(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def _label(self, texts: list[str | None]) -> list[Labels]:
         split = [[w for w in WORD.findall((t or "").lower()) if w.isalpha() or any(map(str.isalpha, w))] for t in texts]
         lengths = np.fromiter(map(len, split), np.int64, len(split))
-        out = [(UNDETERMINED, 0.0)] * len(texts)
+        out = [Labels()] * len(texts)
         some = np.flatnonzero(lengths)
         if not len(some) or not self.model.languages:
             return out
@@ -211,29 +223,49 @@ class Labeller:
             self.scores = np.concatenate([self.scores, emissions(fresh, self.model).astype(np.float32)])
         ids = np.fromiter((known[w] for words in split for w in words), np.int64, int(lengths.sum()))
         starts = np.concatenate([[0], np.cumsum(lengths[some])[:-1]])
-        means = np.add.reduceat(posteriors(self.scores[ids], starts, lengths[some], self.model.switch), starts, axis=0)
+        found = posteriors(self.scores[ids], starts, lengths[some], self.model.switch)
+        labels = found.argmax(axis=1)
+        changes = np.union1d(starts, np.flatnonzero(np.diff(labels)) + 1)
+        sizes = np.diff(changes, append=len(labels))
+        owners = np.searchsorted(starts, changes, side="right") - 1
+        names = self.model.languages
+        runs: list[list[tuple[str, int, int]]] = [[] for _ in some]
+        for owner, label, first, size in zip(owners.tolist(), labels[changes].tolist(), (changes - starts[owners]).tolist(), sizes.tolist()):
+            runs[owner].append((names[label], first, size))
+        means = np.add.reduceat(found, starts, axis=0)
         means = means / means.sum(axis=1, keepdims=True)
-        for i, best, row in zip(some, means.argmax(axis=1), means):
-            out[i] = (self.model.languages[best], float(row[best]))
+        for i, best, row, parts in zip(some, means.argmax(axis=1), means, runs):
+            out[i] = Labels(names[best], float(row[best]), parts)
         return out
 
 
-def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, lang_pred, score`` for the whole text of every row.
+RUNS = "array<struct<lang: string, start: long, words: long>>"
+RUN_TYPE = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("words", pa.int64())]))
 
-    ``score`` is the mean posterior of the predicted language over all words. A NULL text or one
-    without a letter is ``und`` with score 0; ties go to the first language in alphabetical order.
+
+def label_words(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, lang_pred, score, runs`` for the whole text of every row.
+
+    ``runs`` lists the languages that the text switches between: ``words`` words from word number ``start`` (from 0) are most likely
+    ``lang``. Words are sequences of letters. ``score`` is the mean posterior of the text's main language, ``lang_pred``, over all words.
+    A NULL text or one without a letter is ``und`` with score 0 and no runs; ties go to the first language in alphabetical order.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = Labeller(model)
         for batch in batches:
             found = label(batch.column(1).to_pylist())
-            columns = [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+            runs = [[dict(zip(("lang", "start", "words"), part)) for part in x.runs] for x in found]
+            columns = [pa.array([x.language for x in found], pa.string()), pa.array([x.score for x in found], pa.float64()), pa.array(runs, RUN_TYPE)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lang_pred", "score", "runs"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, lang_pred string, score double")
+    return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, lang_pred string, score double, runs {RUNS}")
+
+
+def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, lang_pred, score``: the main language of every row, as ``label_words`` finds it."""
+    return label_words(docs, model, id_col, text_col).drop("runs")
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least_score: float = 0.3) -> DataFrame:
@@ -248,7 +280,7 @@ def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", least
         label = Labeller(model)
         for batch in batches:
             found = label(batch.column(at).to_pylist())
-            yield batch.filter(pa.array([language != UNDETERMINED and score >= least_score for language, score in found], pa.bool_()))
+            yield batch.filter(pa.array([language != UNDETERMINED and score >= least_score for language, score, _ in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -6,13 +6,14 @@ if it is costly to guess, so that ``changeme`` or ``qwerty2020`` in a manual is
 
 The cost is the cheapest way to write the value as a sequence of common words, dates, repeats, keyboard
 walks and brute-force characters, found by dynamic programming over its positions. Costs are in bits
-(log2 of the number of guesses) and add up along the sequence.
+(log2 of the number of guesses) and add up along the sequence. How common a word is follows from the documents
+themselves, so that plain language after "the secret is" is left alone in every language they are written in.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from math import inf, log2
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.text import table
+from storelens.storage import RoundTables
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -46,7 +48,8 @@ COMMON_WORDS = (
     "january february march april june july august september october november december monday friday sunday"
 ).split()
 WORD_BITS = {word: log2(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: Letters that a word of the documents may have to count as a part of passwords.
+LONGEST_WORD = 24
 #: Characters often written for letters.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -65,8 +68,25 @@ def _char_bits(c: str) -> float:
     return log2(1000)
 
 
-def guess_bits(value: str) -> float:
-    """log2 of the guesses needed for ``value`` by its cheapest segmentation; 0 for an empty one.
+def word_costs(docs: DataFrame, text_col: str = "text", most_bits: int = 17) -> dict[str, float]:
+    """The bits that guessing a word costs: log2 of how many words of all texts there are for each time it stands there.
+
+    Only words of ``most_bits`` or fewer are returned, which can be no more than 2 to that power, however large the input is. Values in
+    credential contexts aren't counted, so that a password in many copies of a text does not pass for a word. Words that guessing
+    tools try first cost no more than their rank there.
+    """
+    text = F.lower(F.regexp_replace(F.col(text_col), f"(?i){CONTEXT.pattern}", " "))
+    word = F.regexp_extract_all(text, F.lit(rf"(?<![\p{{L}}\p{{N}}_])\p{{L}}{{3,{LONGEST_WORD}}}(?![\p{{L}}\p{{N}}_])"), F.lit(0))
+    counts = docs.select(F.explode(word).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = RoundTables(docs.sparkSession, "word-costs").keep_fixed(counts, "counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = counts.where(F.col("n") * F.lit(float(2**most_bits)) >= total).collect()
+    costs = {r["word"]: log2(total / r["n"]) for r in common}
+    return costs | {w: min(bits, costs.get(w, bits)) for w, bits in WORD_BITS.items()}
+
+
+def guess_bits(value: str, words: Mapping[str, float] = WORD_BITS) -> float:
+    """log2 of the guesses needed for ``value`` by its cheapest segmentation; 0 for an empty one. ``words`` holds the bits of each word.
 
     Time is linear in the length, so very long values are costed whole.
     """
@@ -95,8 +115,8 @@ def guess_bits(value: str) -> float:
         at += SEGMENT_BITS
         for end in range(i + 3, min(n, i + LONGEST_WORD) + 1):
             for form, extra in ((low[i:end], 0.0), (plain[i:end], 1.0)):
-                if form in WORD_BITS:
-                    reach(end, at + WORD_BITS[form] + extra + (value[i:end] != low[i:end]))
+                if form in words:
+                    reach(end, at + words[form] + extra + (value[i:end] != low[i:end]))
         if value[i].isdigit() and (found := DATE.match(value, i)):
             reach(found.end(), at + (YEAR_BITS if found.end() - i == 4 else DATE_BITS))
         if walks[i] >= 3:
@@ -108,7 +128,7 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
-def find_spans(text: str, min_bits: float) -> list[tuple[str, int, int, float | None]]:
+def find_spans(text: str, min_bits: float, words: Mapping[str, float] = WORD_BITS) -> list[tuple[str, int, int, float | None]]:
     """All spans as (kind, start, end, guess bits), by start and then in the order of ``KINDS``."""
     spans = [("hex", *m.span(), None) for m in HEX.finditer(text)]
     if "AKIA" in text:
@@ -116,7 +136,7 @@ def find_spans(text: str, min_bits: float) -> list[tuple[str, int, int, float |
     if ":" in text or "=" in text or " is " in text:
         spans += [("assign", *m.span(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
         for m in CONTEXT.finditer(text):
-            if (bits := guess_bits(m[m.lastindex])) >= min_bits:
+            if (bits := guess_bits(m[m.lastindex], words)) >= min_bits:
                 spans.append(("password", *m.span(m.lastindex), bits))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -127,18 +147,22 @@ SPAN_TYPE = pa.list_(
 )
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bits: float = 40.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bits: float = 40.0, words: Mapping[str, float] = WORD_BITS
+) -> DataFrame:
     """``doc_id`` and the ``spans`` of secrets in its whole text, one row per input row.
 
     Offsets count code points, the end exclusive. ``password`` spans cover the value alone and
     carry its guess cost, at least ``min_bits``; they may overlap spans of the other kinds. A
-    NULL or empty text has no spans.
+    NULL or empty text has no spans. ``words`` are the costs of words, as ``word_costs`` gives them.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
             found = [
-                [dict(zip(("kind", "start", "end", "guess_bits"), span)) for span in find_spans(text.as_py() or "", min_bits)]
+                [dict(zip(("kind", "start", "end", "guess_bits"), span)) for span in find_spans(text.as_py() or "", min_bits, known)]
                 for text in batch.column(1)
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, SPAN_TYPE)], ["doc_id", "spans"])
@@ -157,7 +181,8 @@ def _count(spans: Column, kind: str) -> Column:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many secrets of each fixed format it holds, and where all secrets stand."""
-    found = find_secrets(table(spark, data_dir, "documents"))
+    docs = table(spark, data_dir, "documents")
+    found = find_secrets(docs, words=word_costs(docs))
     spans = F.col("spans")
     counts = [_count(spans, kind) for kind in BASE_KINDS]
     base = F.filter(spans, lambda s: s["kind"] != "password")
