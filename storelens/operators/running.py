@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.params import string_param
+from storelens.operators.events import ROW_ID, row_fingerprint
 
 # At one instant these events come first, in this order; others follow by name.
 FIRST_AT_AN_INSTANT = ("session_start", "view_item", "add_to_cart", "purchase")
@@ -30,15 +31,19 @@ def running_count(
     marker: Column,
     out: str,
     bucket_seconds: int = 3600,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the number of rows with ``marker`` true up to and including this row, per ``key``.
 
     ``order`` is the full sort order within a key and must start with ``ts``.
+    With ``distinct``, equal rows of ``df`` count once; one shuffle serves this, the counts and the windows.
     """
     width = F.lit(int(bucket_seconds) * 1_000_000)
     tagged = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / width)).withColumn(
         "_mark", marker.cast("long")
-    )
+    ).where(F.col("_bucket").isNotNull())
+    if distinct:
+        tagged = tagged.repartition(key, "_bucket").dropDuplicates()
     counts = tagged.groupBy(key, "_bucket").agg(F.sum("_mark").alias("_n"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
@@ -56,8 +61,9 @@ def event_sequence(raw: DataFrame, first: Sequence[str] = FIRST_AT_AN_INSTANT, b
     ``first``, then by name and by ``page_location`` (NULL last); events equal in all of these take successive
     numbers. Rows without a browser id are left out. How the rows are stored makes no difference.
     """
-    rows = raw.where(F.col("user_pseudo_id").isNotNull()).dropDuplicates()
-    rows = rows.select("user_pseudo_id", "event_timestamp", "event_name", string_param("page_location").alias("page_location"))
+    rows = row_fingerprint(raw.where(F.col("user_pseudo_id").isNotNull())).select(
+        "user_pseudo_id", "event_timestamp", "event_name", string_param("page_location").alias("page_location"), ROW_ID
+    )
     place = F.array_position(F.array(*map(F.lit, first)), F.col("event_name"))
     order = [
         F.col("event_timestamp").asc(),
@@ -65,4 +71,4 @@ def event_sequence(raw: DataFrame, first: Sequence[str] = FIRST_AT_AN_INSTANT, b
         F.col("event_name").asc(),
         F.col("page_location").asc_nulls_last(),
     ]
-    return running_count(rows, "user_pseudo_id", "event_timestamp", order, F.lit(True), "event_seq", bucket_seconds)
+    return running_count(rows, "user_pseudo_id", "event_timestamp", order, F.lit(True), "event_seq", bucket_seconds, distinct=True).drop(ROW_ID)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.localtime import export_date
 from storelens.functions.params import int_param
-from storelens.operators.events import flat_columns
+from storelens.operators.events import ROW_ID, flat_columns, row_fingerprint
 from storelens.sources.export import GA_EVENTS
 
 FLAT_COLUMNS = (
@@ -22,19 +22,6 @@ FLAT_COLUMNS = (
     "page_location", "source", "medium", "device_category", "operating_system", "batch_event_index",
     "transaction_id", "revenue_usd",
 )
-ROW_ID = "_row_id"
-
-
-def row_fingerprint(df: DataFrame) -> DataFrame:
-    """Add ``_row_id``: SHA-256 of the whole raw row, so copies delivered far apart are recognised.
-
-    Timestamps are encoded as epoch microseconds so that sub-millisecond differences count.
-    """
-    cols = [
-        F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "timestamp" else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.withColumn(ROW_ID, F.sha2(F.to_json(F.struct(*cols)), 256))
 
 
 def split_export(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
