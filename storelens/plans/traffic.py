@@ -12,7 +12,7 @@ from storelens.functions.ordering import ORDER
 from storelens.functions.rates import ratio
 from storelens.functions.urls import search_term_key
 from storelens.operators.automation import automated_browsers
-from storelens.operators.events import SESSION_KEYS
+from storelens.operators.events import ROW_ID, SESSION_KEYS, row_fingerprint
 from storelens.operators.running import running_count
 from storelens.plans import common
 from storelens.plans.sessions import landing_page_report
@@ -108,8 +108,8 @@ def session_keys_from_markers(spark: SparkSession, data_dir: str, bucket_seconds
 
     Each session_start opens the next session; events before a browser's first start get 0.
     """
-    raw = common.ga_events(spark, data_dir).where(F.col("user_pseudo_id").isNotNull()).dropDuplicates()
-    df = raw.select("user_pseudo_id", "event_timestamp", "event_name", "batch_event_index")
+    raw = common.ga_events(spark, data_dir).where(F.col("user_pseudo_id").isNotNull())
+    df = row_fingerprint(raw).select("user_pseudo_id", "event_timestamp", "event_name", "batch_event_index", ROW_ID)
     is_start = F.col("event_name") == F.lit("session_start")
     order = [
         F.col("event_timestamp").asc(),
@@ -117,4 +117,4 @@ def session_keys_from_markers(spark: SparkSession, data_dir: str, bucket_seconds
         F.col("batch_event_index").asc_nulls_last(),
         F.col("event_name").asc(),
     ]
-    return running_count(df, "user_pseudo_id", "event_timestamp", order, is_start, "session_index", bucket_seconds)
+    return running_count(df, "user_pseudo_id", "event_timestamp", order, is_start, "session_index", bucket_seconds, distinct=True).drop(ROW_ID)

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from storelens.plans import ingest
+from storelens.plans import ingest, traffic
 
 
 @pytest.mark.parametrize(
     "job",
     [
         ingest.event_order_without_index,
+        traffic.session_keys_from_markers,
     ],
 )
 def test_raw_rows_are_not_shuffled(spark, sf001, capsys, job):
