@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.localtime import STORE_TZ, export_date, local_date
 from storelens.functions.params import int_param, value_type
+from storelens.operators.events import ROW_ID, row_fingerprint
 
 
-def rows_with_copies(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with ``_copies``, the number of times each was delivered."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def rows_with_copies(raw: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of the distinct raw rows with ``_copies``, the number of times each was delivered."""
+    return row_fingerprint(raw).groupBy(*columns, ROW_ID).agg(F.count(F.lit(1)).alias("_copies")).drop(ROW_ID)
 
 
 def event_quality(raw: DataFrame, tz: str = STORE_TZ) -> DataFrame:
     """Per export shard date: rows, repeated rows, rows lacking an id, late and early rows, and
     sessions seen in the shard that have no session_start anywhere in the input."""
-    rows = rows_with_copies(raw).select(
+    rows = rows_with_copies(
+        raw,
         "event_date",
-        "_copies",
         "user_pseudo_id",
         int_param("ga_session_id").alias("sid"),
         (F.col("event_name") == F.lit("session_start")).alias("is_start"),
@@ -46,12 +47,11 @@ def event_quality(raw: DataFrame, tz: str = STORE_TZ) -> DataFrame:
 
 def late_arrivals(raw: DataFrame, tz: str = STORE_TZ) -> DataFrame:
     """Distinct rows and sessions by days between the shard date and the local event date."""
-    d = raw.dropDuplicates()
     sid = int_param("ga_session_id")
     lag = F.datediff(export_date("event_date"), local_date("event_timestamp", tz)).cast("long")
     session = F.when(F.col("user_pseudo_id").isNotNull() & sid.isNotNull(), F.struct(F.col("user_pseudo_id"), sid))
-    return d.groupBy(lag.alias("lag_days")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(session).alias("sessions")
+    return rows_with_copies(raw, lag.alias("lag_days"), session.alias("session")).groupBy("lag_days").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("session").alias("sessions")
     )
 
 
