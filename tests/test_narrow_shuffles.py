@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from storelens.plans import audits, ingest, traffic
+from storelens.plans import audits, ingest, sessions, traffic
 
 
 @pytest.mark.parametrize(
@@ -13,6 +13,7 @@ from storelens.plans import audits, ingest, traffic
         ingest.event_order_without_index,
         traffic.session_keys_from_markers,
         audits.event_quality_audit,
+        sessions.dataset_summary,
     ],
 )
 def test_raw_rows_are_not_shuffled(spark, sf001, capsys, job):
