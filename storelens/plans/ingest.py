@@ -29,9 +29,7 @@ from storelens.streaming.batches import FLAT_COLUMNS, ROW_ID, bad_events, good_e
 def ingest_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat events: one row per distinct raw row that has both ids, with its local date."""
     check_files(spark, [table_path(data_dir, "ga_events")], "ga_events")
-    raw = common.ga_events(spark, data_dir).dropDuplicates()
-    good, _ = split_export(raw)
-    return good.select(*FLAT_COLUMNS)
+    return good_events(common.ga_events(spark, data_dir)).dropDuplicates().select(*FLAT_COLUMNS)
 
 
 def write_daily_export(spark: SparkSession, data_dir: str, output: str) -> dict:
@@ -42,8 +40,7 @@ def write_daily_export(spark: SparkSession, data_dir: str, output: str) -> dict:
     Overwrites, so a rerun over the same input leaves the same tables.
     """
     check_files(spark, [table_path(data_dir, "ga_events")], "ga_events")
-    raw = common.ga_events(spark, data_dir).dropDuplicates()
-    good, bad = split_export(raw)
+    good, bad = (rows.dropDuplicates() for rows in split_export(common.ga_events(spark, data_dir)))
     good.select(*FLAT_COLUMNS).write.mode("overwrite").partitionBy("local_date").parquet(f"{output}/events")
     bad.drop(ROW_ID).write.mode("overwrite").parquet(f"{output}/_quarantine")
     event_quality_audit(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(f"{output}/_audit/event_quality")

@@ -14,6 +14,7 @@ from storelens.plans import audits, ingest, sessions, traffic
         traffic.session_keys_from_markers,
         audits.event_quality_audit,
         sessions.dataset_summary,
+        ingest.ingest_daily_export,
     ],
 )
 def test_raw_rows_are_not_shuffled(spark, sf001, capsys, job):
