@@ -73,8 +73,8 @@ def refresh_daily_export(spark: SparkSession, landing: str, root: str) -> list[s
         arrived = f"{root}/arrived/{table}"
         write_batch(raw, arrived, batch, rows, by=day)
         touched = [name.split("=", 1)[1] for name in fs.list_names(spark, f"{arrived}/batch={batch}") if name.startswith(f"{day}=")]
-        current = read_batches(spark, arrived, rows, F.col(day).isin([date.fromisoformat(d) for d in touched]))
-        current.hint("rebalance", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(f"{root}/{table}")
+        current = read_batches(spark, arrived, rows, F.col(day).isin([date.fromisoformat(d) for d in touched]), by=day)
+        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(f"{root}/{table}")
     spark.createDataFrame([(s,) for s in shards], "shard string").coalesce(1).write.mode("append").parquet(f"{root}/processed")
     return shards
 

@@ -55,13 +55,25 @@ def write_batch(raw: DataFrame, table: str, batch: int | str, rows: Callable[[Da
     if by is None:
         rows(raw).write.mode("overwrite").parquet(f"{table}/batch={batch}")
     else:
-        rows(raw).hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(f"{table}/batch={batch}")
+        rows(raw).write.mode("overwrite").partitionBy(by).parquet(f"{table}/batch={batch}")
 
 
-def read_batches(spark: SparkSession, table: str, rows: Callable[[DataFrame], DataFrame], where: Column | None = None) -> DataFrame:
-    """The distinct ``rows`` of all batches so far, or those of them that meet ``where``."""
+#: Over how many tasks the rows of one value are spread when batches are read for a table that is stored by it.
+SHARES = 16
+
+
+def read_batches(
+    spark: SparkSession, table: str, rows: Callable[[DataFrame], DataFrame], where: Column | None = None, by: str | None = None
+) -> DataFrame:
+    """The distinct ``rows`` of all batches so far, or those of them that meet ``where``.
+
+    With ``by``, rows that are equal in it lie in few partitions, ready to be stored in a folder for each value.
+    """
     schema = rows(spark.createDataFrame([], GA_EVENTS)).schema
     found = spark.read.schema(schema.add("batch", "string")).parquet(table).drop("batch")
     if where is not None:
         found = found.where(where)
+    if by is not None:
+        shared = found.withColumn("_share", F.pmod(F.xxhash64(ROW_ID), F.lit(SHARES)))
+        return shared.repartition(by, "_share").dropDuplicates([by, "_share", ROW_ID]).drop("_share")
     return found.dropDuplicates([ROW_ID] if ROW_ID in found.columns else None)

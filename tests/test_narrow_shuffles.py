@@ -5,6 +5,8 @@ import re
 import pytest
 
 from storelens.plans import audits, ingest, sessions, traffic
+from storelens.streaming.batches import good_events, read_batches, write_batch
+from tests.rows import T0, event, frame
 
 
 @pytest.mark.parametrize(
@@ -21,3 +23,11 @@ def test_raw_rows_are_not_shuffled(spark, sf001, capsys, job):
     job(spark, sf001).explain("formatted")
     sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert sent and not [columns for columns in sent if re.search(r"\b(geo|items|event_params)#", columns)]
+
+
+def test_rows_for_a_partitioned_table_are_shuffled_once(spark, scratch, capsys):
+    for batch in (1, 2):
+        write_batch(frame(spark, [event("u", 1, "page_view", T0)]), f"{scratch}/arrived", batch, good_events, by="local_date")
+    found = read_batches(spark, f"{scratch}/arrived", good_events, by="local_date")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1 and found.count() == 1
