@@ -67,6 +67,7 @@ def read_batches(
 ) -> DataFrame:
     """The distinct ``rows`` of all batches so far, or those of them that meet ``where``.
 
+    Nearly all rows differ, so they are compared only once they are shuffled, not within each task that reads files as well.
     With ``by``, rows that are equal in it lie in few partitions, ready to be stored in a folder for each value.
     """
     schema = rows(spark.createDataFrame([], GA_EVENTS)).schema
@@ -76,4 +77,6 @@ def read_batches(
     if by is not None:
         shared = found.withColumn("_share", F.pmod(F.xxhash64(ROW_ID), F.lit(SHARES)))
         return shared.repartition(by, "_share").dropDuplicates([by, "_share", ROW_ID]).drop("_share")
-    return found.dropDuplicates([ROW_ID] if ROW_ID in found.columns else None)
+    if ROW_ID in found.columns:
+        return found.repartition(ROW_ID).dropDuplicates([ROW_ID])
+    return found.dropDuplicates()

@@ -31,3 +31,14 @@ def test_rows_for_a_partitioned_table_are_shuffled_once(spark, scratch, capsys):
     found = read_batches(spark, f"{scratch}/arrived", good_events, by="local_date")
     found.explain()
     assert capsys.readouterr().out.count("Exchange") == 1 and found.count() == 1
+
+
+def test_stored_rows_are_not_sorted_before_the_shuffle(spark, scratch, capsys):
+    """A task that reads files would have to hold all their rows to find the few that are equal."""
+    for batch in (1, 2):
+        write_batch(frame(spark, [event("u", 1, "page_view", T0)]), f"{scratch}/arrived", batch, good_events)
+    found = read_batches(spark, f"{scratch}/arrived", good_events)
+    found.explain()
+    above, below = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+    assert found.count() == 1
